@@ -1,0 +1,27 @@
+"""Join helpers: size-checked broadcasts and lookups of small reference tables."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows.  Beyond the bound the
+    frame is returned unmarked and Spark plans a shuffle join (adaptive
+    execution may still broadcast it from runtime sizes).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
+def lookup(df: DataFrame, ref: DataFrame, left_on: Column, right_key: str,
+           columns: Sequence[tuple[str, str]]) -> DataFrame:
+    """Left join a small reference table and pick renamed columns from it."""
+    r = ref.select(F.col(right_key).alias("_lk"), *[F.col(c).alias(a) for c, a in columns])
+    return df.join(r, left_on == F.col("_lk"), "left").drop("_lk")
