@@ -167,3 +167,20 @@ def fk_orphans(child: DataFrame, parent_keys: DataFrame, on: Sequence[str]) -> D
     for k in on:
         cond = cond & F.col(k).isNotNull()
     return child.filter(cond).join(parent_keys.select(*on).distinct(), list(on), "left_anti")
+
+
+def validate_checks(df: DataFrame, checks: Sequence[Rule]) -> None:
+    """Raise :class:`ConstraintError` if any row violates a CHECK (NULL passes).
+
+    Used before a write so that one bad row rejects the whole insert.
+    """
+    row = df.agg(*[F.count_if(check_violates(p)).alias(f"c{i}") for i, (_, p) in enumerate(checks)]).first()
+    bad = {n: int(row[f"c{i}"]) for i, (n, _) in enumerate(checks) if row[f"c{i}"]}
+    if bad:
+        raise ConstraintError("CHECK constraints violated: " + ", ".join(f"{n} ({c} rows)" for n, c in bad.items()))
+
+
+def checked_append(df: DataFrame, target: str, checks: Sequence[Rule]) -> None:
+    """Append ``df`` to the Parquet table at ``target`` only if every row passes the CHECKs."""
+    validate_checks(df, checks)
+    df.write.mode("append").parquet(target)
