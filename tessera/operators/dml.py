@@ -30,9 +30,16 @@ def delete(df: DataFrame, where: Column) -> DataFrame:
     return df.filter(~F.coalesce(where, F.lit(False)))
 
 
-def assert_unique_source(source: DataFrame, on: Sequence[str]) -> None:
-    """Raise when two source rows share a merge key (the merge would be ambiguous)."""
-    dup = source.groupBy(*on).count().filter(F.col("count") > 1).limit(1).collect()
+def assert_unique_source(source: DataFrame, on: Sequence[str], target: DataFrame | None = None) -> None:
+    """Raise when two source rows would update one target row (the merge is ambiguous).
+
+    With ``target`` only source keys present in it count; without, any
+    repeated source key does (an insert would duplicate it).
+    """
+    keys = source.select(*on)
+    if target is not None:
+        keys = keys.join(target.select(*on).distinct(), list(on), "left_semi")
+    dup = keys.groupBy(*on).count().filter(F.col("count") > 1).limit(1).collect()
     if dup:
         raise MergeConflictError(f"several source rows match key {dup[0].asDict()}")
 
@@ -47,7 +54,7 @@ def merge(target: DataFrame, source: DataFrame, on: Sequence[str],
     target rows stay.  The keys are assumed unique in the target.
     """
     if check_unique:
-        assert_unique_source(source, on)
+        assert_unique_source(source, on, None if insert else target)
     src = source.select(*on, *[F.col(c).alias(f"_src_{c}") for c in update_columns],
                         F.lit(True).alias("_matched"))
     joined = target.join(src, list(on), "left")
