@@ -28,6 +28,7 @@ from tessera.operators.rows import pick_greatest
 from tessera.sources.tables import (CUSTOMER_DDL, LINEITEM_DDL, NATION_DDL, ORDERS_DDL, REGION_DDL,
                                     conform, read_table)
 from tessera.storage import RunClock, Warehouse
+from tessera.streaming.runs import run_available
 
 BATCH = "load_batch"
 
@@ -55,7 +56,15 @@ ENTITIES = {
 
 
 class RawVault:
-    """Lands load batches and appends hubs, links and satellites, one run per batch."""
+    """Lands load batches and appends hubs, links and satellites, one run per batch.
+
+    Each source is read as a file stream with its declared schema.  A
+    micro-batch may hold several load batches; they are landed one at a time,
+    in batch order, each stamped with the time of its own run (shared by all
+    sources of that batch).  A batch already landed is skipped, so a replayed
+    micro-batch or a rerun after a stop never lands rows twice, and a rerun
+    with no new input changes nothing.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, wh: Warehouse | None = None,
                  clock: RunClock | None = None):
@@ -63,46 +72,56 @@ class RawVault:
         self.data_dir = data_dir
         self.wh = wh or Warehouse.fresh(spark, "vault")
         self.clock = clock or RunClock()
+        self.run_times: dict[int, object] = {}
 
     def source(self, name: str) -> DataFrame:
         e = ENTITIES[name]
         return conform(read_table(self.spark, self.data_dir, e.source), e.ddl, e.keep)
 
+    def source_stream(self, name: str) -> DataFrame:
+        e = ENTITIES[name]
+        schema = self.source(name).schema
+        return (self.spark.readStream.schema(schema).option("pathGlobFilter", f"{e.source}.parquet")
+                .parquet(self.data_dir))
+
     def landed_batches(self, raw: str) -> set[int]:
         if not self.wh.exists(raw):
             return set()
         return {r[0] for r in self.wh.table(raw).select(BATCH).distinct().collect()}
 
-    def pending_batches(self, entities: Sequence[str]) -> list[int]:
-        """Batch numbers present in some source and not yet landed for it."""
-        if not entities:
-            return []
-        batches = None
-        for e in entities:
-            b = self.source(e).select(BATCH)
-            batches = b if batches is None else batches.unionByName(b)
-        present = sorted(r[0] for r in batches.distinct().collect() if r[0] is not None)
-        done = set.intersection(*[self.landed_batches(ENTITIES[e].raw) for e in entities])
-        return [b for b in present if b not in done]
+    def run_time(self, batch: int):
+        """The time of the run landing ``batch``; later batches get later times."""
+        if batch not in self.run_times:
+            self.run_times[batch] = self.clock.tick()
+        return self.run_times[batch]
 
-    def land_batch(self, entity: str, batch: int, load_ts, targets: Sequence[str]) -> None:
+    def land_batch(self, entity: str, rows: DataFrame, batch: int, targets: Sequence[str]) -> None:
         e = ENTITIES[entity]
-        if batch in self.landed_batches(e.raw):
-            return
-        rows = self.source(entity).filter(F.col(BATCH) == batch).drop(BATCH) \
-            .withColumn("load_ts", F.lit(load_ts))
-        self.wh.save_partition(rows, e.raw, BATCH, batch)
+        stamped = rows.drop(BATCH).withColumn("load_ts", F.lit(self.run_time(batch)))
+        self.wh.save_partition(stamped, e.raw, BATCH, batch)
         staged = e.stage(self.wh.table(e.raw).filter(F.col(BATCH) == batch))
         for t in targets:
             if t in e.targets:
                 self.wh.save_partition(e.targets[t](staged), t, BATCH, batch)
 
-    def land_reference(self, batch: int, load_ts) -> None:
+    def land_micro_batch(self, entity: str, rows: DataFrame, targets: Sequence[str]) -> None:
+        e = ENTITIES[entity]
+        rows = rows.persist()
+        # One value per load batch in this micro-batch reaches the driver.
+        present = sorted(r[0] for r in rows.select(BATCH).distinct().collect() if r[0] is not None)
+        done = self.landed_batches(e.raw)
+        for b in present:
+            if b not in done:
+                self.land_batch(entity, rows.filter(F.col(BATCH) == b), b, targets)
+        rows.unpersist()
+
+    def land_reference(self, batch: int) -> None:
         for name, ddl in (("nation", NATION_DDL), ("region", REGION_DDL)):
             raw = f"raw_{name}"
             if not self.wh.exists(raw):
                 rows = conform(read_table(self.spark, self.data_dir, f"src_{name}"), ddl)
-                self.wh.save_partition(rows.withColumn("load_ts", F.lit(load_ts)), raw, BATCH, batch)
+                self.wh.save_partition(rows.withColumn("load_ts", F.lit(self.run_time(batch))),
+                                       raw, BATCH, batch)
 
     def build_reference(self) -> None:
         """Rebuild ref_region and ref_nation from the landed sources, stamped with this run."""
@@ -111,24 +130,18 @@ class RawVault:
         self.wh.save(V.ref_nation(self.wh.table("raw_nation").withColumn("load_ts", ts)), "ref_nation")
 
     def run(self, entities: Sequence[str] = ("customer", "orders", "lineitem"),
-            targets: Sequence[str] | None = None, reference: bool = True,
-            max_runs: int | None = None) -> list[int]:
-        """Land pending batches in order, one run each; returns the batches landed."""
+            targets: Sequence[str] | None = None, reference: bool = True) -> None:
+        """One triggered run: land what has arrived for each source, then rebuild references."""
         if targets is None:
             targets = [t for e in entities for t in ENTITIES[e].targets]
-        pending = self.pending_batches(entities)
-        if max_runs is not None:
-            pending = pending[:max_runs]
-        for b in pending:
-            ts = self.clock.tick()
-            if reference:
-                self.land_reference(b, ts)
-            for e in entities:
-                self.land_batch(e, b, ts, targets)
         if reference:
-            self.land_reference(pending[0] if pending else 1, self.clock.tick())
+            self.land_reference(1)
+        for e in entities:
+            run_available(self.source_stream(e),
+                          lambda df, batch_id, e=e: self.land_micro_batch(e, df, targets),
+                          self.wh.path(f"_checkpoints/{ENTITIES[e].raw}"))
+        if reference:
             self.build_reference()
-        return pending
 
 
 # ---------------------------------------------------------------- business vault and mart
@@ -214,10 +227,13 @@ def lnk_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sat_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer satellite appended per load batch."""
-    return _target(spark, data_dir, "customer", "sat_customer",
-                   ["sha1_hub_custkey", "c_name", "c_address", "c_nationkey", "c_phone", "c_acctbal",
-                    "c_mktsegment", "hash_diff", "load_ts", "source"])
+    """Customer satellite appended per load batch; rows with a NULL fingerprint are reported."""
+    rv = _raw(spark, data_dir, ["customer"], ["sat_customer"], name="sat_customer")
+    sat = rv.wh.table("sat_customer")
+    rv.wh.save(sat.groupBy(BATCH).agg(F.count_if(F.col("hash_diff").isNull()).alias("null_hash_diff_rows"),
+                                      F.count(F.lit(1)).alias("rows")), "sat_customer_null_hash_diff")
+    return sat.select("sha1_hub_custkey", "c_name", "c_address", "c_nationkey", "c_phone", "c_acctbal",
+                      "c_mktsegment", "hash_diff", "load_ts", "source")
 
 
 def sat_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,11 +320,10 @@ def table_report(wh: Warehouse, tables: Sequence[str]) -> DataFrame:
     return out
 
 
-def run_vault(spark: SparkSession, data_dir: str, wh: Warehouse | None = None,
-              max_runs: int | None = None) -> Warehouse:
-    """The whole vault: raw vault per batch, then business vault and mart."""
+def run_vault(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> Warehouse:
+    """The whole vault: raw vault streamed per batch, then business vault and mart."""
     rv = RawVault(spark, data_dir, wh or Warehouse.fresh(spark, "vault_full_refresh"))
-    rv.run(max_runs=max_runs)
+    rv.run()
     build_business_vault(rv.wh)
     build_mart(rv.wh)
     return rv.wh
