@@ -542,8 +542,8 @@ def delivery_runs(df: DataFrame, runs: int, column: str = "source_file") -> list
 
 
 def dim_customer_as_of(spark: SparkSession, data_dir: str,
-                       instant: str = "2024-07-01 00:00:00") -> DataFrame:
-    """Customer versions valid at an instant (UTC)."""
+                       instant: str = "2024-07-01T00:00:00+00:00") -> DataFrame:
+    """Customer versions valid at an instant (ISO-8601 text with its offset)."""
     dim = _star(spark, data_dir, "dim_customer_as_of").dim_customer()
     t = F.to_timestamp(F.lit(instant))
     return as_of(dim, t).select("customer_id", "name", "email", "address", "__START_AT", "__END_AT")
@@ -560,7 +560,9 @@ def fact_sale_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     dim_date, dim_customer, dim_product, dim_store = star.dimensions()
     s = (star.silver_sale().withColumn("_day", parse_short_date("transaction_date"))
          .withColumn("customer_id", F.col("customer_id").cast("bigint")))
-    s = s.withColumn("_t", F.col("_day").cast("timestamp") + F.expr("INTERVAL 86399999999 MICROSECONDS"))
+    # The last microsecond of the sale day in UTC, whatever the session time zone.
+    s = s.withColumn("_t", F.make_timestamp(F.year("_day"), F.month("_day"), F.dayofmonth("_day"), F.lit(23),
+                                            F.lit(59), F.lit(59.999999).cast("decimal(8,6)"), F.lit("UTC")))
     dates = F.broadcast(dim_date.select("date_id", parse_calendar_date("date").alias("_day")))
     cust = dim_customer.select(F.col("customer_id").alias("_cid"), F.col("__START_AT").alias("_cs"),
                                F.col("__END_AT").alias("_ce"))
@@ -599,3 +601,17 @@ def sale_upsert_latest(spark: SparkSession, data_dir: str, runs: int = 2) -> Dat
         delivery = silver.filter(F.col("source_file").isin(files))
         table = star.wh.save(upsert_latest(table, delivery, ["transaction_id"], order), f"sale_latest_v{i + 1}")
     return table
+
+
+def monthly_store_sales(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Sum and count of fact rows per calendar month and store; NULL sums kept."""
+    months = broadcast_if_small(dim_date.select("date_id", "year_month_number"), SMALL_DIMENSION_ROWS)
+    return (fact.join(months, "date_id")
+            .groupBy("year_month_number", "store_id", "store_business_key")
+            .agg(exact_sum("sales_amount").alias("sales_amount"), F.count(F.lit(1)).alias("sale_rows")))
+
+
+def fact_monthly_store_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales per store from the sales fact, for month-over-month store reporting."""
+    star = _star(spark, data_dir, "fact_monthly_store_sale")
+    return star.wh.save(monthly_store_sales(star.fact_sale(), star.dim_date()), "fact_monthly_store_sale")

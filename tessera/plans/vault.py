@@ -459,3 +459,19 @@ def mart_dim_customer_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.with_geography(dim, rv.wh.table("ref_nation"), rv.wh.table("ref_region")).select(
         "dim_customer_key", "c_custkey", "c_name", "c_address", "c_phone", "c_acctbal",
         "c_mktsegment", "c_nationkey", "c_effective_ts", "nation_name", "region_name")
+
+
+def vault_orders_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per order: its newest landed state with the priority tier.
+
+    The order counterpart of :func:`mart_dim_customer_current`: instead of
+    pairing every hub row with every satellite row, pick the row of the
+    greatest load batch (then the greatest whole row) per order key.
+    """
+    rv = _raw(spark, data_dir, ["orders"], name="vault_orders_current")
+    raw = rv.wh.table("raw_orders").filter(F.col("o_orderkey").isNotNull())
+    newest = pick_greatest(raw, ["o_orderkey"], [F.col(BATCH), *[F.col(c) for c in V.ORDER_COLUMNS]])
+    return newest.select(hash_key("o_orderkey").alias("dim_order_key"), "o_orderkey", "o_custkey",
+                         "o_orderstatus", "o_totalprice", "o_orderdate", "o_orderpriority",
+                         V.priority_tier(F.col("o_orderpriority"), F.col("o_totalprice")).alias("order_priority_tier"),
+                         F.col(BATCH).cast("int").alias("load_batch"), F.col("load_ts").alias("o_effective_ts"))

@@ -19,6 +19,7 @@ TIMED = {
     "sat_lineitem": (vault.sat_lineitem, ["load_ts"]), "ref_region": (vault.ref_region, ["load_ts"]),
     "ref_nation": (vault.ref_nation, ["load_ts"]), "mart_dim_customer": (vault.mart_dim_customer, ["c_effective_ts"]),
     "vault_new_keys": (vault.vault_new_keys, ["load_ts"]), "vault_changed_rows": (vault.vault_changed_rows, ["load_ts"]),
+    "vault_orders_current": (vault.vault_orders_current, ["o_effective_ts"]),
 }
 
 
