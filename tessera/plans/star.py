@@ -132,12 +132,20 @@ class Star:
 
     Each step writes its table once and later steps read the stored table, so
     lineage stays short and dimensions exist before the fact reads them.
+    Layers that are plain filters or copies of a feed (bronze copies, the
+    silver customer, product, store and calendar rows) stay lazy views unless
+    ``write_all`` is set or the caller asks for that table itself.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, wh: Warehouse | None = None):
+    VIEWS = {"bronze_customer", "bronze_product", "bronze_store", "bronze_date", "bronze_sale",
+             "silver_customer", "silver_product", "silver_store", "silver_date"}
+
+    def __init__(self, spark: SparkSession, data_dir: str, wh: Warehouse | None = None,
+                 write_all: bool = False):
         self.spark = spark
         self.data_dir = data_dir
         self.wh = wh or Warehouse.fresh(spark, "star")
+        self.write_all = write_all
         self._built: dict[str, DataFrame] = {}
 
     def feed(self, name: str) -> DataFrame:
@@ -145,9 +153,18 @@ class Star:
 
     def _once(self, name: str, build) -> DataFrame:
         if name not in self._built:
-            self._built[name] = self.wh.save(build(), name)
+            lazy = name in self.VIEWS and not self.write_all
+            self._built[name] = build() if lazy else self.wh.save(build(), name)
         return self._built[name]
 
+    def stored(self, name: str) -> DataFrame:
+        """The named layer, written as a table even if it is normally a view."""
+        df = getattr(self, name)()
+        if name in self.VIEWS and not self.write_all:
+            df = self.wh.save(df, name)
+            self._built[name] = df
+        return df
+
     # bronze
     def bronze_sale(self) -> DataFrame:
         return self._once("bronze_sale", lambda: type_sales(self.feed("sale")))
@@ -218,15 +235,15 @@ class Star:
         self.fact_sale(), self.fact_daily_sale(), self.fact_daily_store_sale()
 
 
-def _star(spark, data_dir, name) -> Star:
-    return Star(spark, data_dir, Warehouse.fresh(spark, name))
+def _star(spark, data_dir, name, write_all: bool = False) -> Star:
+    return Star(spark, data_dir, Warehouse.fresh(spark, name), write_all)
 
 
 # ---------------------------------------------------------------- jobs: layers
 
 def bronze_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed bronze sales with rescued values and each row's delivery file."""
-    return _star(spark, data_dir, "bronze_sale").bronze_sale()
+    return _star(spark, data_dir, "bronze_sale").stored("bronze_sale")
 
 
 def silver_sale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,22 +255,22 @@ def silver_sale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer feed rows that carry a customer id."""
-    return _star(spark, data_dir, "silver_customer").silver_customer()
+    return _star(spark, data_dir, "silver_customer").stored("silver_customer")
 
 
 def silver_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product feed rows that carry a product id."""
-    return _star(spark, data_dir, "silver_product").silver_product()
+    return _star(spark, data_dir, "silver_product").stored("silver_product")
 
 
 def silver_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store feed rows that carry a business key."""
-    return _star(spark, data_dir, "silver_store").silver_store()
+    return _star(spark, data_dir, "silver_store").stored("silver_store")
 
 
 def silver_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar rows that carry a date id."""
-    return _star(spark, data_dir, "silver_date").silver_date()
+    return _star(spark, data_dir, "silver_date").stored("silver_date")
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,7 +338,7 @@ STAR_TABLES = ["bronze_sale", "bronze_customer", "bronze_product", "bronze_store
 
 def star_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole star job in one run and report each written table."""
-    star = _star(spark, data_dir, "star_full_refresh")
+    star = _star(spark, data_dir, "star_full_refresh", write_all=True)
     star.run_all()
     parts = []
     for t in STAR_TABLES:

@@ -53,7 +53,10 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(table))
-        return self.table(table)
+        if partition_by or mode != "overwrite":
+            return self.table(table)
+        # The writer knows the schema: reading back with it skips footer inference.
+        return self.spark.read.schema(df.schema).parquet(self.path(table))
 
     def save_partition(self, df: DataFrame, table: str, column: str, value) -> None:
         """Replace one partition folder (``column=value``) of a table.

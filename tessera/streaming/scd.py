@@ -24,12 +24,13 @@ BUCKET = "_bucket"
 
 class IncrementalScd2:
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], sequence_by: str,
-                 tie_breakers: Sequence[str] = (), exclude: Sequence[str] = (), buckets: int = 64):
+                 tie_breakers: Sequence[str] = (), exclude: Sequence[str] = (), buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys, self.sequence_by = list(keys), sequence_by
         self.tie_breakers, self.exclude = list(tie_breakers), list(exclude)
-        self.buckets = buckets
+        # One bucket per shuffle partition by default, so bucket size follows the cluster's sizing.
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     @property
     def changes_path(self) -> str:
@@ -48,7 +49,8 @@ class IncrementalScd2:
         for k in [*self.keys, self.sequence_by]:
             valid = valid & F.col(k).isNotNull()
         rows = batch.filter(valid).withColumn(BUCKET, self.bucket())
-        rows.write.mode("overwrite").partitionBy(BUCKET).parquet(batch_folder(self.changes_path, batch_id))
+        (rows.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET)
+             .parquet(batch_folder(self.changes_path, batch_id)))
         # One value per touched bucket reaches the driver (at most ``buckets``).
         touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
         if not touched:
@@ -56,7 +58,8 @@ class IncrementalScd2:
         log = (self.spark.read.parquet(self.changes_path)
                .filter(F.col(BUCKET).isin(touched)).drop("_batch"))
         dim = scd2(log, self.keys, self.sequence_by, self.tie_breakers, self.exclude)
-        (dim.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # One task (and file) per rewritten bucket.
+        (dim.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET).parquet(self.dimension_path))
 
     def table(self) -> DataFrame:
