@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
+
+from tessera.operators.joins import broadcast_if_small
 from pyspark.sql import functions as F
 
 
@@ -36,10 +38,11 @@ def assert_unique_source(source: DataFrame, on: Sequence[str], target: DataFrame
     With ``target`` only source keys present in it count; without, any
     repeated source key does (an insert would duplicate it).
     """
-    keys = source.select(*on)
-    if target is not None:
-        keys = keys.join(target.select(*on).distinct(), list(on), "left_semi")
-    dup = keys.groupBy(*on).count().filter(F.col("count") > 1).limit(1).collect()
+    repeated = source.groupBy(*on).count().filter(F.col("count") > 1)
+    if target is not None and repeated.limit(1).count():
+        # Only the repeated keys (usually none) are looked up in the target.
+        repeated = target.select(*on).join(broadcast_if_small(repeated), list(on))
+    dup = repeated.limit(1).collect()
     if dup:
         raise MergeConflictError(f"several source rows match key {dup[0].asDict()}")
 
@@ -57,13 +60,16 @@ def merge(target: DataFrame, source: DataFrame, on: Sequence[str],
         assert_unique_source(source, on, None if insert else target)
     src = source.select(*on, *[F.col(c).alias(f"_src_{c}") for c in update_columns],
                         F.lit(True).alias("_matched"))
-    joined = target.join(src, list(on), "left")
+    # A small change set is broadcast so the target is not shuffled.
+    joined = target.join(broadcast_if_small(src), list(on), "left")
     merged = joined.select(*[
         (F.when(F.col("_matched"), F.col(f"_src_{c}")).otherwise(F.col(c)).alias(c)
          if c in update_columns else F.col(c))
         for c in target.columns])
     if insert:
-        new_rows = source.join(target.select(*on), list(on), "left_anti").select(*target.columns)
+        # Keys the target already has, found map-side from the (small) source keys.
+        matched = target.select(*on).join(broadcast_if_small(source.select(*on).distinct()), list(on), "left_semi")
+        new_rows = source.join(broadcast_if_small(matched), list(on), "left_anti").select(*target.columns)
         merged = merged.unionByName(new_rows)
     return merged
 

@@ -569,9 +569,10 @@ def dim_customer_as_of(spark: SparkSession, data_dir: str,
 def fact_sale_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales joined to the customer and product versions valid on the sale day.
 
-    The versions valid at the end of the sale day are found with an equi-join
-    on the key plus an interval condition; versions per key are few, and
-    adaptive execution splits a hot customer's partition.
+    The interval condition is evaluated on distinct (customer, day) and
+    (product, day) pairs rather than on every sale, so a hot customer's sales
+    are not multiplied by its versions; sales then take their version by an
+    equi-join on the pair.
     """
     star = _star(spark, data_dir, "fact_sale_point_in_time")
     dim_date, dim_customer, dim_product, dim_store = star.dimensions()
@@ -580,18 +581,26 @@ def fact_sale_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     # The last microsecond of the sale day in UTC, whatever the session time zone.
     s = s.withColumn("_t", F.make_timestamp(F.year("_day"), F.month("_day"), F.dayofmonth("_day"), F.lit(23),
                                             F.lit(59), F.lit(59.999999).cast("decimal(8,6)"), F.lit("UTC")))
-    dates = F.broadcast(dim_date.select("date_id", parse_calendar_date("date").alias("_day")))
+    dates = broadcast_if_small(dim_date.select("date_id", parse_calendar_date("date").alias("_day")),
+                               SMALL_DIMENSION_ROWS)
     cust = dim_customer.select(F.col("customer_id").alias("_cid"), F.col("__START_AT").alias("_cs"),
                                F.col("__END_AT").alias("_ce"))
     prod = broadcast_if_small(dim_product.select("product_id", F.col("sku").alias("_sku"),
                                                  F.col("__START_AT").alias("_ps"),
                                                  F.col("__END_AT").alias("_pe")), SMALL_DIMENSION_ROWS)
-    stores = F.broadcast(current(dim_store).select("store_id", F.col("business_key").alias("_bk")))
+    stores = broadcast_if_small(current(dim_store).select("store_id", F.col("business_key").alias("_bk")),
+                                SMALL_DIMENSION_ROWS)
     valid_c = (F.col("_cs") <= F.col("_t")) & (F.col("_ce").isNull() | (F.col("_ce") > F.col("_t")))
     valid_p = (F.col("_ps") <= F.col("_t")) & (F.col("_pe").isNull() | (F.col("_pe") > F.col("_t")))
+    customer_at = (s.select("customer_id", "_t").distinct()
+                   .join(cust, (F.col("customer_id") == F.col("_cid")) & valid_c)
+                   .select("customer_id", "_t", "_cs"))
+    product_at = (s.select("product", "_t").distinct()
+                  .join(prod, (F.col("product") == F.col("_sku")) & valid_p)
+                  .select("product", "_t", "product_id", "_ps"))
     return (s.join(dates, "_day")
-             .join(cust, (F.col("customer_id") == F.col("_cid")) & valid_c)
-             .join(prod, (F.col("product") == F.col("_sku")) & valid_p)
+             .join(customer_at, ["customer_id", "_t"])
+             .join(product_at, ["product", "_t"])
              .join(stores, F.col("store") == F.col("_bk"))
              .select("transaction_id", "date_id", "customer_id", F.col("_cs").alias("customer_version_start"),
                      "product_id", F.col("_ps").alias("product_version_start"), "store_id",
