@@ -14,6 +14,8 @@ be read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -195,13 +197,20 @@ def dml_insert(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
 def layout_zorder(spark: SparkSession, data_dir: str, files: int = 16) -> DataFrame:
     """Rewrite the sales fact as ``files`` files along the Z-order of customer and product ids.
 
-    The rewrite goes to a new folder; readers switch to it only once it is
-    complete, so the old layout stays readable until then.
+    The fact is a catalog table; the rewrite goes to a new folder and the
+    table is then pointed at it in one catalog change, so readers of the table
+    see the old layout or the new one, never a half-written folder.
     """
     star = Star(spark, data_dir, Warehouse.fresh(spark, "layout_zorder"))
-    target = star.wh.path("fact_sale_zordered")
-    zorder_write(star.fact_sale(), ["customer_id", "product_id"], target, files)
-    return spark.read.parquet(target)
+    fact = star.fact_sale()
+    database = f"layout_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{star.wh.path('_catalog')}'")
+    spark.sql(f"CREATE TABLE {database}.fact_sale USING parquet LOCATION '{star.wh.path('fact_sale')}'")
+    target = star.wh.path(f"fact_sale_zorder_{uuid.uuid4().hex[:8]}")
+    zorder_write(spark.table(f"{database}.fact_sale"), ["customer_id", "product_id"], target, files)
+    spark.sql(f"ALTER TABLE {database}.fact_sale SET LOCATION '{target}'")
+    spark.sql(f"REFRESH TABLE {database}.fact_sale")
+    return spark.table(f"{database}.fact_sale").select(*fact.columns)
 
 
 def layout_bloom(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
