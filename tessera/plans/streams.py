@@ -25,9 +25,16 @@ from tessera.streaming.totals import current_totals, run_running_totals
 DELIVERY = "_delivery"
 
 
-def write_by_delivery(df: DataFrame, path: str, delivery_col: str = "source_file") -> StructType:
-    """Write ``df`` with one file per delivery (``_delivery=<file>`` folders); returns the stream schema."""
-    (df.withColumn(DELIVERY, F.col(delivery_col)).repartition(DELIVERY)
+def write_by_delivery(df: DataFrame, path: str, delivery_col: str = "source_file",
+                      spread: int = 1) -> StructType:
+    """Write ``df`` in ``_delivery=<file>`` folders, ``spread`` files per delivery; returns the stream schema.
+
+    Rows are hashed over ``spread`` writer tasks per delivery, so one large
+    delivery need not be written by a single task; raise it when deliveries
+    can be large.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
+    (df.withColumn(DELIVERY, F.col(delivery_col)).repartition(F.col(DELIVERY), salt)
        .write.mode("overwrite").partitionBy(DELIVERY).parquet(path))
     return StructType(df.schema.fields + [StructField(DELIVERY, StringType())])
 

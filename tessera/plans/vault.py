@@ -28,7 +28,7 @@ from tessera.operators.rows import pick_greatest
 from tessera.sources.tables import (CUSTOMER_DDL, LINEITEM_DDL, NATION_DDL, ORDERS_DDL, REGION_DDL,
                                     conform, read_table)
 from tessera.storage import RunClock, Warehouse
-from tessera.streaming.runs import run_available
+from tessera.streaming.runs import fan_out, run_available
 
 BATCH = "load_batch"
 
@@ -100,20 +100,21 @@ class RawVault:
         stamped = rows.drop(BATCH).withColumn("load_ts", F.lit(self.run_time(batch)))
         self.wh.save_partition(stamped, e.raw, BATCH, batch)
         staged = e.stage(self.wh.table(e.raw).filter(F.col(BATCH) == batch))
-        for t in targets:
-            if t in e.targets:
-                self.wh.save_partition(e.targets[t](staged), t, BATCH, batch)
+        writers = {t: (lambda df, t=t: self.wh.save_partition(e.targets[t](df), t, BATCH, batch))
+                   for t in targets if t in e.targets}
+        if writers:
+            fan_out(staged, writers)
 
     def land_micro_batch(self, entity: str, rows: DataFrame, targets: Sequence[str]) -> None:
         e = ENTITIES[entity]
-        rows = rows.persist()
-        # One value per load batch in this micro-batch reaches the driver.
+        # One value per load batch in this micro-batch reaches the driver.  Each
+        # batch is then read again with a pushed-down filter on its number,
+        # rather than caching the whole micro-batch.
         present = sorted(r[0] for r in rows.select(BATCH).distinct().collect() if r[0] is not None)
         done = self.landed_batches(e.raw)
         for b in present:
             if b not in done:
                 self.land_batch(entity, rows.filter(F.col(BATCH) == b), b, targets)
-        rows.unpersist()
 
     def land_reference(self, batch: int) -> None:
         for name, ddl in (("nation", NATION_DDL), ("region", REGION_DDL)):

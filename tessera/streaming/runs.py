@@ -33,3 +33,17 @@ def batch_folder(root: str, batch_id: int) -> str:
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Replay-safe sink: (re)write this micro-batch's folder."""
     df.write.mode("overwrite").parquet(batch_folder(root, batch_id))
+
+
+def fan_out(batch: DataFrame, writers: dict[str, Callable[[DataFrame], None]]) -> None:
+    """Compute a micro-batch once and hand it to several writers.
+
+    The batch is persisted for the duration of the writes, so each target
+    does not recompute (or re-read) its input.
+    """
+    batch = batch.persist()
+    try:
+        for write in writers.values():
+            write(batch)
+    finally:
+        batch.unpersist()
