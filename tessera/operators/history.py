@@ -11,33 +11,43 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.joins import broadcast_if_small
 from tessera.operators.rows import pick_greatest
 
 
+def row_fingerprint(cols: Sequence[str]) -> Column:
+    """SHA-256 of a row's values (NULLs and types included), for change detection."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}), 256)
+
+
 def diff_snapshots(before: DataFrame | None, after: DataFrame, keys: Sequence[str],
-                   version: int) -> DataFrame:
-    """Change rows turning ``before`` into ``after`` (keys must be unique and non-NULL)."""
+                   version: int, max_broadcast_keys: int = 1_000_000) -> DataFrame:
+    """Change rows turning ``before`` into ``after`` (keys must be unique and non-NULL).
+
+    Only narrow (key, fingerprint) projections of the two snapshots are
+    joined; full rows are then taken for the changed keys alone, which are
+    broadcast when few.  Two rows count as equal when all values are equal,
+    NULLs included.
+    """
     values = [c for c in after.columns if c not in keys]
     if before is None:
-        before = after.limit(0)
-    a = after.select(*keys, *[F.col(c).alias(f"_a_{c}") for c in values], F.lit(True).alias("_in_a"))
-    b = before.select(*keys, *[F.col(c).alias(f"_b_{c}") for c in values], F.lit(True).alias("_in_b"))
-    j = a.join(b, list(keys), "full_outer")
-    same = F.lit(True)
-    for c in values:
-        same = same & F.col(f"_a_{c}").eqNullSafe(F.col(f"_b_{c}"))
-    op = (F.when(F.col("_in_b").isNull(), F.lit("insert"))
-          .when(F.col("_in_a").isNull(), F.lit("delete"))
-          .when(~same, F.lit("update")))
-    return (j.withColumn("operation", op).filter(F.col("operation").isNotNull())
-            .select(F.lit(version).cast("int").alias("version"), "operation", *[
-                (F.col(c) if c in keys else
-                 F.when(F.col("operation") == "delete", F.col(f"_b_{c}"))
-                 .otherwise(F.col(f"_a_{c}")).alias(c))
-                for c in after.columns]))
+        return after.select(F.lit(version).cast("int").alias("version"), F.lit("insert").alias("operation"),
+                            *after.columns)
+    a = after.select(*keys, row_fingerprint(values).alias("_fa"))
+    b = before.select(*keys, row_fingerprint(values).alias("_fb"))
+    changed = (a.join(b, list(keys), "full_outer")
+               .select(*keys, F.when(F.col("_fb").isNull(), F.lit("insert"))
+                       .when(F.col("_fa").isNull(), F.lit("delete"))
+                       .when(F.col("_fa") != F.col("_fb"), F.lit("update")).alias("operation"))
+               .filter(F.col("operation").isNotNull()))
+    changed = broadcast_if_small(changed, max_broadcast_keys)
+    upserted = after.join(changed.filter(F.col("operation") != "delete"), list(keys))
+    deleted = before.join(changed.filter(F.col("operation") == "delete"), list(keys))
+    return upserted.unionByName(deleted).select(F.lit(version).cast("int").alias("version"), "operation",
+                                                *after.columns)
 
 
 def as_of(history: DataFrame, keys: Sequence[str], version: int) -> DataFrame:
