@@ -23,26 +23,27 @@ def row_fingerprint(cols: Sequence[str]) -> Column:
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}), 256)
 
 
-def diff_snapshots(before: DataFrame | None, after: DataFrame, keys: Sequence[str],
-                   version: int, max_broadcast_keys: int = 1_000_000) -> DataFrame:
-    """Change rows turning ``before`` into ``after`` (keys must be unique and non-NULL).
+def changed_keys(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keys whose row was inserted, deleted or updated, with that operation.
 
-    Only narrow (key, fingerprint) projections of the two snapshots are
-    joined; full rows are then taken for the changed keys alone, which are
-    broadcast when few.  Two rows count as equal when all values are equal,
-    NULLs included.
+    Only narrow (key, fingerprint) projections of the two snapshots are joined.
     """
     values = [c for c in after.columns if c not in keys]
-    if before is None:
-        return after.select(F.lit(version).cast("int").alias("version"), F.lit("insert").alias("operation"),
-                            *after.columns)
     a = after.select(*keys, row_fingerprint(values).alias("_fa"))
     b = before.select(*keys, row_fingerprint(values).alias("_fb"))
-    changed = (a.join(b, list(keys), "full_outer")
-               .select(*keys, F.when(F.col("_fb").isNull(), F.lit("insert"))
-                       .when(F.col("_fa").isNull(), F.lit("delete"))
-                       .when(F.col("_fa") != F.col("_fb"), F.lit("update")).alias("operation"))
-               .filter(F.col("operation").isNotNull()))
+    return (a.join(b, list(keys), "full_outer")
+            .select(*keys, F.when(F.col("_fb").isNull(), F.lit("insert"))
+                    .when(F.col("_fa").isNull(), F.lit("delete"))
+                    .when(F.col("_fa") != F.col("_fb"), F.lit("update")).alias("operation"))
+            .filter(F.col("operation").isNotNull()))
+
+
+def change_rows(before: DataFrame, after: DataFrame, keys: Sequence[str], changed: DataFrame,
+                version: int, max_broadcast_keys: int = 1_000_000) -> DataFrame:
+    """Full change rows for ``changed`` keys: new values, or old ones for deletes.
+
+    The changed keys are broadcast when few, so neither snapshot is shuffled.
+    """
     changed = broadcast_if_small(changed, max_broadcast_keys)
     upserted = after.join(changed.filter(F.col("operation") != "delete"), list(keys))
     deleted = before.join(changed.filter(F.col("operation") == "delete"), list(keys))
@@ -50,6 +51,18 @@ def diff_snapshots(before: DataFrame | None, after: DataFrame, keys: Sequence[st
                                                 *after.columns)
 
 
+def diff_snapshots(before: DataFrame | None, after: DataFrame, keys: Sequence[str],
+                   version: int) -> DataFrame:
+    """Change rows turning ``before`` into ``after`` (keys must be unique and non-NULL).
+
+    Two rows count as equal when all values are equal, NULLs included.
+    """
+    if before is None:
+        return after.select(F.lit(version).cast("int").alias("version"), F.lit("insert").alias("operation"),
+                            *after.columns)
+    return change_rows(before, after, keys, changed_keys(before, after, keys), version)
+
+
 def as_of(history: DataFrame, keys: Sequence[str], version: int) -> DataFrame:
     """The table as it was at ``version``: each key's newest change up to it, deletes dropped."""
     upto = history.filter(F.col("version") <= version)

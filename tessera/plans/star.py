@@ -23,7 +23,7 @@ from tessera.operators.quality import (check_violations, clamp, expect, expectat
                                        failed_rules, pk_violations, quarantine, violates)
 from tessera.operators.scd import as_of, current, late_changes, scd1, scd2, upsert_latest
 from tessera.sources.tables import read_table
-from tessera.storage import Warehouse
+from tessera.storage import Warehouse, run_concurrently
 
 SALE_COLUMNS = ["transaction_id", "customer_id", "product", "store", "transaction_date",
                 "sales_amount", "order_source", "payment_method", "order_state", "created_date",
@@ -208,7 +208,8 @@ class Star:
         return self._once("dim_store", lambda: store_dimension(self.silver_store()))
 
     def dimensions(self) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-        return self.dim_date(), self.dim_customer(), self.dim_product(), self.dim_store()
+        """The four dimensions, built concurrently (they are independent) and stored."""
+        return tuple(run_concurrently([self.dim_date, self.dim_customer, self.dim_product, self.dim_store]))
 
     # facts
     def fact_sale_lineage(self) -> DataFrame:
@@ -227,12 +228,13 @@ class Star:
         return self._once("fact_daily_store_sale", lambda: daily_store_sales(self.fact_sale()))
 
     def run_all(self) -> None:
-        for name in ("customer", "sale", "product", "store", "calendar"):
-            self.bronze(name)
-        self.silver_sale(), self.silver_customer(), self.silver_product(), self.silver_store()
-        self.silver_date()
+        """Every layer in dependency order; tables within a layer are written concurrently."""
+        run_concurrently([lambda n=n: self.bronze(n) for n in ("customer", "sale", "product", "store", "calendar")])
+        run_concurrently([self.silver_sale, self.silver_customer, self.silver_product, self.silver_store,
+                          self.silver_date])
         self.dimensions()
-        self.fact_sale(), self.fact_daily_sale(), self.fact_daily_store_sale()
+        self.fact_sale()
+        run_concurrently([self.fact_daily_sale, self.fact_daily_store_sale])
 
 
 def _star(spark, data_dir, name, write_all: bool = False) -> Star:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tessera.functions.dates import parse_short_date
 from tessera.functions.text import strict_decimal_text, strict_integer_text
 from tessera.operators import dml
-from tessera.operators.history import as_of, diff_snapshots, summarize_history
+from tessera.operators.history import as_of, change_rows, changed_keys, diff_snapshots, summarize_history
 from tessera.operators.layout import bloom_write, zorder_write
 from tessera.operators.profile import approx_column_stats, text_column_stats
 from tessera.plans.star import FACT_COLUMNS, Star, delivery_runs
@@ -40,10 +40,12 @@ class VersionedTable:
         self.wh, self.name, self.keys = wh, name, keys
         self.version = 0
         self.operations: dict[int, str] = {}
+        self.schema = None
 
     def snapshot(self, version: int | None = None) -> DataFrame:
         v = self.version if version is None else version
-        return self.wh.spark.read.parquet(f"{self.wh.path(self.name)}/version={v}")
+        reader = self.wh.spark.read if self.schema is None else self.wh.spark.read.schema(self.schema)
+        return reader.parquet(f"{self.wh.path(self.name)}/version={v}")
 
     def history(self) -> DataFrame:
         return self.wh.table(f"{self.name}_history")
@@ -52,10 +54,16 @@ class VersionedTable:
         """Write ``rows`` as the next version and append its change rows to the history."""
         before = self.snapshot() if self.version else None
         v = self.version + 1
+        self.schema = self.schema or rows.schema
         self.wh.save_partition(rows, self.name, "version", v)
         after = self.snapshot(v)
-        changes = diff_snapshots(before, after, self.keys, v).drop("version")
-        self.wh.save_partition(changes, f"{self.name}_history", "version", v)
+        if before is None:
+            changes = diff_snapshots(None, after, self.keys, v)
+        else:
+            # The changed keys are stored first: a small table that later steps read cheaply.
+            keys = self.wh.save(changed_keys(before, after, self.keys), f"{self.name}_changed_keys_v{v}")
+            changes = change_rows(before, after, self.keys, keys, v)
+        self.wh.save_partition(changes.drop("version"), f"{self.name}_history", "version", v)
         self.version = v
         self.operations[v] = operation
         return after

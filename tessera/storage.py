@@ -89,3 +89,18 @@ class RunClock:
             now = self._last + datetime.timedelta(microseconds=1)
         self._last = now
         return now
+
+
+def run_concurrently(steps: list) -> list:
+    """Run independent steps (each submitting its own Spark jobs) from parallel driver threads.
+
+    Spark schedules jobs from several threads at once, so small independent
+    writes share the executors instead of running one after another.
+    Results are returned in order; the first error is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    if len(steps) <= 1:
+        return [s() for s in steps]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(s) for s in steps]
+        return [f.result() for f in futures]

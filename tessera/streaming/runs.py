@@ -41,9 +41,9 @@ def fan_out(batch: DataFrame, writers: dict[str, Callable[[DataFrame], None]]) -
     The batch is persisted for the duration of the writes, so each target
     does not recompute (or re-read) its input.
     """
+    from tessera.storage import run_concurrently
     batch = batch.persist()
     try:
-        for write in writers.values():
-            write(batch)
+        run_concurrently([lambda w=w: w(batch) for w in writers.values()])
     finally:
         batch.unpersist()
