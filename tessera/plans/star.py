@@ -643,3 +643,21 @@ def fact_monthly_store_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales per store from the sales fact, for month-over-month store reporting."""
     star = _star(spark, data_dir, "fact_monthly_store_sale")
     return star.wh.save(monthly_store_sales(star.fact_sale(), star.dim_date()), "fact_monthly_store_sale")
+
+
+def sale_delivery_lateness(spark: SparkSession, data_dir: str, late_after_days: int = 7) -> DataFrame:
+    """Per sale delivery: rows, rows with a readable date, rows more than ``late_after_days``
+    older than the delivery, rows dated after it, and the greatest lag in days.
+
+    A monitoring view of late and inconsistent feeds, one aggregation over the feed.
+    """
+    sales = read_table(spark, data_dir, "sale_feed")
+    day = parse_short_date("transaction_date")
+    lag = F.datediff(delivery_date("source_file"), day)
+    return sales.groupBy("source_file").agg(
+        F.first(delivery_date("source_file")).alias("delivery_date"),
+        F.count(F.lit(1)).alias("sale_rows"),
+        F.count(day).alias("dated_rows"),
+        F.count_if(lag > late_after_days).alias("late_rows"),
+        F.count_if(lag < 0).alias("future_rows"),
+        F.max(lag).alias("max_lag_days"))
