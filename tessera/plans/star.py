@@ -213,13 +213,13 @@ class Star:
 
     # facts
     def fact_sale_lineage(self) -> DataFrame:
-        """The sales fact with each row's delivery file, kept for audits and checked loads."""
-        return self._once("fact_sale_lineage",
-                          lambda: resolve_sales(self.silver_sale(), *self.dimensions(),
-                                                keep=["source_file"]))
+        """The stored sales fact, with each row's delivery file kept for audits and checked loads."""
+        return self._once("fact_sale", lambda: resolve_sales(self.silver_sale(), *self.dimensions(),
+                                                             keep=["source_file"]))
 
     def fact_sale(self) -> DataFrame:
-        return self._once("fact_sale", lambda: self.fact_sale_lineage().select(*FACT_COLUMNS))
+        """The sales fact's columns (the table is written once, with its lineage column)."""
+        return self.fact_sale_lineage().select(*FACT_COLUMNS)
 
     def fact_daily_sale(self) -> DataFrame:
         return self._once("fact_daily_sale", lambda: daily_sales(self.fact_sale()))

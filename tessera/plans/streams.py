@@ -33,8 +33,10 @@ def write_by_delivery(df: DataFrame, path: str, delivery_col: str = "source_file
     delivery need not be written by a single task; raise it when deliveries
     can be large.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
-    (df.withColumn(DELIVERY, F.col(delivery_col)).repartition(F.col(DELIVERY), salt)
+    keys = [F.col(DELIVERY)]
+    if spread > 1:
+        keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread)))
+    (df.withColumn(DELIVERY, F.col(delivery_col)).repartition(*keys)
        .write.mode("overwrite").partitionBy(DELIVERY).parquet(path))
     return StructType(df.schema.fields + [StructField(DELIVERY, StringType())])
 

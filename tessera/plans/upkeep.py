@@ -213,6 +213,7 @@ def layout_zorder(spark: SparkSession, data_dir: str, files: int = 16) -> DataFr
     fact = star.fact_sale()
     database = f"layout_{uuid.uuid4().hex[:8]}"
     spark.sql(f"CREATE DATABASE {database} LOCATION '{star.wh.path('_catalog')}'")
+    star.fact_sale_lineage()
     spark.sql(f"CREATE TABLE {database}.fact_sale USING parquet LOCATION '{star.wh.path('fact_sale')}'")
     target = star.wh.path(f"fact_sale_zorder_{uuid.uuid4().hex[:8]}")
     zorder_write(spark.table(f"{database}.fact_sale"), ["customer_id", "product_id"], target, files)

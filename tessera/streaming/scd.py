@@ -29,8 +29,9 @@ class IncrementalScd2:
         self.root = root.rstrip("/")
         self.keys, self.sequence_by = list(keys), sequence_by
         self.tie_breakers, self.exclude = list(tie_breakers), list(exclude)
-        # One bucket per shuffle partition by default, so bucket size follows the cluster's sizing.
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # By default a quarter as many buckets as shuffle partitions (at least 8), so
+        # bucket size follows the cluster's sizing.
+        self.buckets = buckets or max(8, int(spark.conf.get("spark.sql.shuffle.partitions")) // 4)
 
     @property
     def changes_path(self) -> str:
