@@ -106,7 +106,9 @@ def store_sales_running_totals(spark: SparkSession, data_dir: str,
         delivery_stream(spark, path, schema, deliveries_per_run), ["store_id", "store_business_key"],
         [exact_sum("sales_amount").alias("sales_amount"), F.count(F.lit(1)).alias("sale_rows"),
          F.min("date_id").alias("first_date_id"), F.max("date_id").alias("last_date_id")],
-        target, star.wh.path("_checkpoints/store_sales_totals"))
+        target, star.wh.path("_checkpoints/store_sales_totals"),
+        # Stores are a small, fixed set of groups: a few state partitions hold them.
+        state_partitions=8)
     return current_totals(spark, target, ["store_id", "store_business_key"]).select(
         "store_id", "store_business_key", "sales_amount", "sale_rows", "first_date_id", "last_date_id")
 

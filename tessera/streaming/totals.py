@@ -19,10 +19,23 @@ from tessera.streaming.runs import run_available, write_batch
 
 
 def run_running_totals(stream: DataFrame, keys: Sequence[str], aggregates: Sequence[Column],
-                       target: str, checkpoint: str) -> None:
+                       target: str, checkpoint: str, state_partitions: int | None = None) -> None:
+    """Run the update-mode aggregation over what has arrived, then stop.
+
+    The number of state partitions is fixed by the checkpoint on the first
+    run; ``state_partitions`` sets it then (size it to the number of groups),
+    otherwise the session's shuffle partitions are used.
+    """
+    spark = stream.sparkSession
     totals = stream.groupBy(*keys).agg(*aggregates)
-    run_available(totals, lambda df, batch_id: write_batch(df, target, batch_id), checkpoint,
-                  output_mode="update")
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        run_available(totals, lambda df, batch_id: write_batch(df, target, batch_id), checkpoint,
+                      output_mode="update")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def current_totals(spark: SparkSession, target: str, keys: Sequence[str]) -> DataFrame:
