@@ -9,7 +9,7 @@ are rebuilt on every run.  Batches already landed are skipped, so a rerun
 resumes where the last one stopped.  Business vault and mart tables are then
 rebuilt from the whole raw vault.
 
-Per-run work is a distributed job over that batch's rows; the driver only
+Per-run work is a distributed job over that batch's rows; the Spark driver only
 loops over the (few) batch numbers.
 """
 
@@ -107,7 +107,7 @@ class RawVault:
 
     def land_micro_batch(self, entity: str, rows: DataFrame, targets: Sequence[str]) -> None:
         e = ENTITIES[entity]
-        # One value per load batch in this micro-batch reaches the driver.  Each
+        # One value per load batch in this micro-batch reaches the Spark driver.  Each
         # batch is then read again with a pushed-down filter on its number,
         # rather than caching the whole micro-batch.
         present = sorted(r[0] for r in rows.select(BATCH).distinct().collect() if r[0] is not None)

@@ -52,7 +52,7 @@ class IncrementalScd2:
         rows = batch.filter(valid).withColumn(BUCKET, self.bucket())
         (rows.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET)
              .parquet(batch_folder(self.changes_path, batch_id)))
-        # One value per touched bucket reaches the driver (at most ``buckets``).
+        # One value per touched bucket reaches the Spark driver (at most ``buckets``).
         touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
         if not touched:
             return
