@@ -40,6 +40,7 @@ class VersionedTable:
         self.wh, self.name, self.keys = wh, name, keys
         self.version = 0
         self.operations: dict[int, str] = {}
+        self.failures: list[str] = []
         self.schema = None
 
     def snapshot(self, version: int | None = None) -> DataFrame:
@@ -51,7 +52,15 @@ class VersionedTable:
         return self.wh.table(f"{self.name}_history")
 
     def commit(self, rows: DataFrame, operation: str) -> DataFrame:
-        """Write ``rows`` as the next version and append its change rows to the history."""
+        """Write ``rows`` as the next version and append its change rows to the history.
+
+        History is kept per key, so the key must be unique in every version;
+        a version that repeats a key is refused before anything is written.
+        """
+        repeated = rows.groupBy(*self.keys).count().filter(F.col("count") > 1).limit(1).collect()
+        if repeated:
+            raise ValueError(f"{self.name} needs a unique key for its history; "
+                             f"{repeated[0].asDict()} in version {self.version + 1} ({operation})")
         before = self.snapshot() if self.version else None
         v = self.version + 1
         self.schema = self.schema or rows.schema
@@ -78,8 +87,14 @@ def lineitem_batch(spark: SparkSession, data_dir: str, batch: int) -> DataFrame:
     return _lineitem(spark, data_dir).filter(F.col("load_batch") == batch).drop("load_batch").distinct()
 
 
-def lineitem_versions(spark: SparkSession, data_dir: str, name: str, upto: int = 4) -> VersionedTable:
-    """Build versions 1..``upto`` of the order-line table."""
+def lineitem_versions(spark: SparkSession, data_dir: str, name: str, upto: int = 4,
+                      strict: bool = True) -> VersionedTable:
+    """Build versions 1..``upto`` of the order-line table.
+
+    An ambiguous merge (two source rows for one stored line) raises; with
+    ``strict=False`` it instead creates no version, as a failed statement
+    leaves a table unchanged, and the failure is kept in ``failures``.
+    """
     table = VersionedTable(Warehouse.fresh(spark, name), "lineitem", LINE_KEYS)
     v = table.commit(lineitem_batch(spark, data_dir, 1), "insert")
     if upto >= 2:
@@ -89,8 +104,13 @@ def lineitem_versions(spark: SparkSession, data_dir: str, name: str, upto: int =
         v = table.commit(dml.delete(v, (F.col("l_returnflag") == "R") & (F.col("l_shipmode") == "AIR")),
                          "delete")
     if upto >= 4:
-        v = table.commit(dml.merge(v, lineitem_batch(spark, data_dir, 2), LINE_KEYS, ["l_linestatus"]),
-                         "merge")
+        try:
+            v = table.commit(dml.merge(v, lineitem_batch(spark, data_dir, 2), LINE_KEYS, ["l_linestatus"]),
+                             "merge")
+        except dml.MergeConflictError as error:
+            if strict:
+                raise
+            table.failures.append(f"version 4 (merge) not created: {error}")
     return table
 
 
@@ -119,7 +139,7 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change rows of versions 1 to 4 of the order-line table."""
-    table = lineitem_versions(spark, data_dir, "history_record", 4)
+    table = lineitem_versions(spark, data_dir, "history_record", 4, strict=False)
     h = table.history()
     return h.select(F.col("version").cast("int").alias("version"), "operation",
                     *[c for c in h.columns if c not in ("version", "operation")])
@@ -127,7 +147,7 @@ def history_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_as_of(spark: SparkSession, data_dir: str, version: int = 2) -> DataFrame:
     """The order-line table as it was at an earlier version, read from the history."""
-    table = lineitem_versions(spark, data_dir, "history_as_of", 4)
+    table = lineitem_versions(spark, data_dir, "history_as_of", 4, strict=False)
     h = table.history()
     return as_of(h.select("version", "operation", *[c for c in h.columns if c not in ("version", "operation")]),
                  LINE_KEYS, version)
@@ -135,7 +155,7 @@ def history_as_of(spark: SparkSession, data_dir: str, version: int = 2) -> DataF
 
 def history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows inserted, updated and deleted per version."""
-    table = lineitem_versions(spark, data_dir, "history_summary", 4)
+    table = lineitem_versions(spark, data_dir, "history_summary", 4, strict=False)
     return summarize_history(table.history(), table.operations)
 
 
