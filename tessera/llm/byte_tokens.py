@@ -25,7 +25,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Least length of a part, and of white space that is encoded apart from the pattern, whose matching needs memory for each.
 PART, LONG_SPACE = 100_000, 10_000
 SAFE_CUT = re.compile(r"(?<=\w)[ \n]")
-SPACES = re.compile(r"[\t-\r \x85\xa0  -     　]{%d,}" % LONG_SPACE)
+SPACES = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_SPACE)
 
 
 @cache
