@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.documents import table
+from tessera.llm.text_arrays import text_slices
 
 #: The pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -70,8 +71,8 @@ def encoded(text: str, path: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            found = [encode(t or "", path) for t in batch.to_pylist()]
+        for texts in text_slices(batches):
+            found = [encode(t, path) for t in texts]
             offsets = np.concatenate([[0], np.cumsum([len(i) for i in found])]).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.uint32), *found]).astype(np.int32)))
 

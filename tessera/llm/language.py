@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.documents import is_held_out, labelled_sample, table
-from tessera.llm.text_arrays import CODE_POINTS, code_points, lower_letters, mix, slices
+from tessera.llm.text_arrays import CODE_POINTS, code_points, lower_letters, mix, slices, text_slices
 
 #: What a text without a letter, or one read without any prototype, is said to be in.
 UNDETERMINED = "und"
@@ -125,15 +125,13 @@ def identify_language(docs: DataFrame, profiles: Profiles) -> DataFrame:
     @F.arrow_udf("struct<lang:string,score:double>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = np.array([*profiles.languages, UNDETERMINED], dtype=object)
-        for batch in batches:
-            texts = [t or "" for t in batch.to_pylist()]
+        for texts in text_slices(batches):
             best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
-            for part in slices([len(t) for t in texts]) if profiles.languages else ():
-                vectors = text_vectors(texts[part])
+            if profiles.languages:
+                vectors = text_vectors(texts)
                 cosines = _unit(vectors) @ profiles.prototypes.T
                 known = vectors.any(axis=1)
-                best[part] = np.where(known, cosines.argmax(axis=1), len(names) - 1)
-                score[part] = np.where(known, cosines.max(axis=1).clip(0, 1), 0)
+                best[known], score[known] = cosines.argmax(axis=1)[known], cosines.max(axis=1).clip(0, 1)[known]
             yield pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score)], ["lang", "score"])
 
     return (docs.withColumn("lang_pred", predict("text"))

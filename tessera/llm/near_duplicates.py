@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
 from tessera.llm.documents import scratch, table
-from tessera.llm.text_arrays import SpanKeys, mix, runs, slices
+from tessera.llm.text_arrays import SpanKeys, mix, runs, text_slices
 
 #: Two sets with a similarity of 0.8 share a band of 7 entries with probability 0.21,
 #: and one band or more of 36 with 0.9998.
@@ -78,14 +78,12 @@ def signature(text: str, words: int) -> Column:
 
     @F.arrow_udf("struct<n_shingles:long,set_a:long,set_b:long,bands:array<long>>")
     def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            texts = [t or "" for t in batch.to_pylist()]
+        for texts in text_slices(batches):
             sizes, halves, bands = [], [], []
-            for part in slices([len(t) for t in texts]):
-                for members in shingle_sets(texts[part], words):
-                    sizes.append(len(members))
-                    halves.append((members.sum(dtype=np.uint64), mix(members ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum(dtype=np.uint64)))
-                    bands.append(_band_keys(members) if len(members) else members)
+            for members in shingle_sets(texts, words):
+                sizes.append(len(members))
+                halves.append((members.sum(dtype=np.uint64), mix(members ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum(dtype=np.uint64)))
+                bands.append(_band_keys(members) if len(members) else members)
             halves = np.array(halves, np.uint64).reshape(-1, 2).view(np.int64)
             offsets = np.concatenate([[0], np.cumsum([len(b) for b in bands])]).astype(np.int32)
             flat = np.concatenate([np.zeros(0, np.uint64), *bands]).view(np.int64)
@@ -101,9 +99,8 @@ def shingles(text: str, words: int) -> Column:
 
     @F.arrow_udf("array<long>")
     def keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            texts = [t or "" for t in batch.to_pylist()]
-            sets = [s for part in slices([len(t) for t in texts]) for s in shingle_sets(texts[part], words)]
+        for texts in text_slices(batches):
+            sets = list(shingle_sets(texts, words))
             offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)))
 

@@ -6,12 +6,14 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Code points beyond the last one that Unicode assigns.
 CODE_POINTS = 0x110000
 
 
-def slices(sizes: list[int], most_items: int = 512, most_size: int = 1_000_000) -> Iterator[slice]:
+def slices(sizes: list[int], most_items: int = 512, most_size: int = 500_000) -> Iterator[slice]:
     """Consecutive slices of at most ``most_items`` items and ``most_size`` in total.
 
     An item larger than ``most_size`` gets a slice of its own.
@@ -26,6 +28,13 @@ def slices(sizes: list[int], most_items: int = 512, most_size: int = 1_000_000)
         yield slice(start, len(sizes))
 
 
+def text_slices(batches: Iterator[pa.Array], most_items: int = 512, most_size: int = 500_000) -> Iterator[list[str]]:
+    """The texts of all batches in slices of bounded size, so that memory doesn't grow with a batch; null becomes empty."""
+    for batch in batches:
+        for part in slices(pc.fill_null(pc.binary_length(batch), 0).to_pylist(), most_items, most_size):
+            yield [t or "" for t in batch.slice(part.start, part.stop - part.start).to_pylist()]
+
+
 def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Code points of the texts, each ended by a line break, and the text each belongs to."""
     points = np.frombuffer("".join([t + "\n" for t in texts]).encode("utf-32-le"), dtype=np.uint32)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tessera.llm.documents import is_held_out, labelled_sample, scratch, table
-from tessera.llm.text_arrays import SpanKeys, code_points, lower_letters, mix, runs, slices
+from tessera.llm.text_arrays import SpanKeys, code_points, lower_letters, mix, runs, text_slices
 
 #: Lengths of the word beginnings in the chain of priors.
 STEMS = (4, 5, 6)
@@ -63,20 +63,19 @@ def _count_features(labelled: DataFrame) -> DataFrame:
     """For each word and stem: its parent in the chain of priors and its toxic and clean documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, toxic = [t or "" for t in batch.column("text").to_pylist()], np.array(batch.column("toxic").to_pylist(), dtype=np.int64)
-            found = []
-            for part in slices([len(t) for t in texts]):
-                owner, _, _, _, (word, *stems) = _tokens(texts[part])
-                owner = (owner + part.start).astype(np.uint64)  # as the keys: other types would meet as floats
-                parent = np.zeros(len(word), np.uint64)
-                for key in stems:
-                    some = key > 0
-                    found.append(np.stack([key[some], parent[some], owner[some]]))
-                    parent = np.where(some, key, parent)
-                found.append(np.stack([word, parent, owner]))
-            if not found:
-                continue
+        labels = []
+        texts_of = lambda: (labels.extend(b.column("toxic").to_pylist()) or b.column("text") for b in batches)
+        for texts in text_slices(texts_of()):
+            toxic = np.array(labels[:len(texts)], dtype=np.int64)
+            del labels[:len(texts)]
+            owner, _, _, _, (word, *stems) = _tokens(texts)
+            owner = owner.astype(np.uint64)  # as the keys: other types would meet as floats
+            parent, found = np.zeros(len(word), np.uint64), []
+            for key in stems:
+                some = key > 0
+                found.append(np.stack([key[some], parent[some], owner[some]]))
+                parent = np.where(some, key, parent)
+            found.append(np.stack([word, parent, owner]))
             key, parent, owner = np.concatenate(found, axis=1)
             order = np.lexsort((owner, key))
             key, parent, owner = key[order], parent[order], owner[order]
@@ -186,19 +185,16 @@ def find_passages(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     @F.arrow_udf(kind)
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
-        for batch in batches:
-            texts = [t or "" for t in batch.to_pylist()]
-            words, best, spans = np.zeros(len(texts), np.int64), np.zeros(len(texts)), [[] for _ in texts]
-            for part in slices([len(t) for t in texts]):
-                owner, start, end, _, chain = _tokens(texts[part])
-                scores = model.token_scores(chain)
-                edges = np.searchsorted(owner, np.arange(part.stop - part.start + 1))
-                words[part] = np.diff(edges)
-                for k in np.unique(owner[scores > 0]).tolist():
-                    a, b = edges[k], edges[k + 1]
-                    found = passages(scores[a:b])
-                    best[part.start + k] = max(s for s, _, _ in found)
-                    spans[part.start + k] = [(int(start[a + i]), int(end[a + j - 1]), s) for s, i, j in found]
+        for texts in text_slices(batches):
+            owner, start, end, _, chain = _tokens(texts)
+            scores, best, spans = model.token_scores(chain), np.zeros(len(texts)), [[] for _ in texts]
+            edges = np.searchsorted(owner, np.arange(len(texts) + 1))
+            words = np.diff(edges)
+            for k in np.unique(owner[scores > 0]).tolist():
+                a, b = edges[k], edges[k + 1]
+                found = passages(scores[a:b])
+                best[k] = max(s for s, _, _ in found)
+                spans[k] = [(int(start[a + i]), int(end[a + j - 1]), s) for s, i, j in found]
             chance = model.significance(best, np.maximum(words, 1))
             limit = SIGNIFICANCE * TOXIC_FROM / (1 - TOXIC_FROM)
             score = np.where(best > 0, limit / (limit + chance), 0.0)
@@ -223,12 +219,11 @@ def _extreme_values(best: np.ndarray, words: np.ndarray) -> tuple[float, float]:
 
 
 @F.arrow_udf(LongType())
-def _sketch(texts: pa.Array) -> pa.Array:
+def _sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """The least key of all word triples; copies and most near copies of a text share it."""
-    texts = [t or "" for t in texts.to_pylist()]
-    least = np.zeros(len(texts), np.uint64)
-    for part in slices([len(t) for t in texts]):
-        owner, _, _, words, _ = _tokens(texts[part])
+    for texts in text_slices(batches):
+        least = np.zeros(len(texts), np.uint64)
+        owner, _, _, words, _ = _tokens(texts)
         padded = np.concatenate([words, np.zeros(2, np.uint64)])
         with np.errstate(over="ignore"):
             triples = mix(padded[:-2] + np.uint64(3) * padded[1:-1] + np.uint64(5) * padded[2:])
@@ -236,8 +231,8 @@ def _sketch(texts: pa.Array) -> pa.Array:
         triples[~inside] |= np.uint64(1 << 63)  # of a text's last two words, which only count in texts so short
         present, first = np.unique(owner, return_index=True)
         if len(present):
-            least[part.start + present] = np.minimum.reduceat(triples, first)
-    return pa.array(least.view(np.int64))
+            least[present] = np.minimum.reduceat(triples, first)
+        yield pa.array(least.view(np.int64))
 
 
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:

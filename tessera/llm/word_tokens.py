@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tessera.llm.text_arrays import SpanKeys, code_points, mix, slices
+from tessera.llm.text_arrays import SpanKeys, code_points, mix, text_slices
 
 #: Words whose ids are kept; beyond that the store starts anew.
-KEPT_WORDS = 2_000_000
+KEPT_WORDS = 1_000_000
 #: Words that are encoded in one call.
 CALL = 64
 
@@ -109,14 +109,10 @@ def document_tokens(text: str, path: str, end_id: int) -> Column:
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            texts, parts, sizes = [t or "" for t in batch.to_pylist()], [], []
-            for part in slices([len(t) for t in texts], most_items=4096, most_size=3_000_000):
-                ids, counts = _tokenizer(path).encode(texts[part])
-                parts.append(np.insert(ids, np.cumsum(counts), end_id).astype("<u4"))
-                sizes.append(counts + 1)
-            offsets = (np.concatenate([[0], np.cumsum(np.concatenate([np.zeros(0, np.int64), *sizes]))]) * 4).astype(np.int32)
-            data = np.concatenate([np.zeros(0, "<u4"), *parts])
+        for texts in text_slices(batches, most_items=4096, most_size=1_000_000):
+            ids, counts = _tokenizer(path).encode(texts)
+            data = np.insert(ids, np.cumsum(counts), end_id).astype("<u4")
+            offsets = (np.concatenate([[0], np.cumsum(counts + 1)]) * 4).astype(np.int32)
             yield pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
     return encode(text)
