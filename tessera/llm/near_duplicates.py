@@ -25,8 +25,8 @@ from tessera.llm.text_arrays import SpanKeys, mix, runs, text_slices
 #: and one band or more of 36 with 0.9998.
 BAND_ROWS, BANDS = 7, 36
 FUNCTIONS = BAND_ROWS * BANDS // 2
-#: Set members hashed at once.
-TILE = 4096
+#: Set members hashed at once, and most documents in one side of a tile of comparisons.
+TILE, BLOCK = 4096, 1024
 
 
 @cache
@@ -61,16 +61,21 @@ def shingle_sets(texts: list[str], words: int) -> Iterator[np.ndarray]:
                 yield mix(np.array([sum((k * f for k, f in zip(keys[a:b], factors)), np.uint64(b - a))], np.uint64)[:b - a])
 
 
-def _band_keys(members: np.ndarray) -> np.ndarray:
-    factor, offset, join = _hash_functions()
+def _entries(members: np.ndarray) -> np.ndarray:
+    """The signature of a set: the least and the greatest value under each hash function, by turns."""
+    factor, offset, _ = _hash_functions()
     low, high = np.full(FUNCTIONS, 0xFFFFFFFF, np.uint32), np.zeros(FUNCTIONS, np.uint32)
-    short = (members >> np.uint64(32)).astype(np.uint32)
+    short = (members.view(np.uint64) >> np.uint64(32)).astype(np.uint32)
     for start in range(0, len(short), TILE):
         values = short[start:start + TILE] * factor + offset
         low, high = np.minimum(low, values.min(axis=1)), np.maximum(high, values.max(axis=1))
-    entries = np.stack([low, high], axis=1).reshape(BANDS, BAND_ROWS).astype(np.uint64)
+    return np.stack([low, high], axis=1).ravel()
+
+
+def _band_keys(members: np.ndarray) -> np.ndarray:
+    entries = _entries(members).reshape(BANDS, BAND_ROWS).astype(np.uint64)
     with np.errstate(over="ignore"):
-        return mix((entries * join).sum(axis=1) + np.arange(BANDS, dtype=np.uint64) * np.uint64(0x632BE59BD9B4E019))
+        return mix((entries * _hash_functions()[2]).sum(axis=1) + np.arange(BANDS, dtype=np.uint64) * np.uint64(0x632BE59BD9B4E019))
 
 
 def signature(text: str, words: int) -> Column:
@@ -107,6 +112,41 @@ def shingles(text: str, words: int) -> Column:
     return keys(text)
 
 
+def _set_entries(members: str) -> Column:
+    """The signature of a column of shingle keys."""
+
+    @F.arrow_udf("array<int>")
+    def entries(batch: pa.Array) -> pa.Array:
+        flat, ends = batch.flatten().to_numpy(), np.cumsum(batch.value_lengths().to_numpy())
+        found = [_entries(flat[a:b]) for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1, dtype=np.int32) * 2 * FUNCTIONS),
+                                        pa.array(np.concatenate([np.zeros(0, np.uint32), *found]).view(np.int32)))
+
+    return entries(members)
+
+
+def _likely_pairs(similarity: float):
+    """Pairs of one tile in different components whose signatures and distances leave a link open."""
+    # The share of equal entries strays from the similarity by this much in fewer than one pair of 30,000.
+    least = 2 * FUNCTIONS * (similarity - 4 * (similarity * (1 - similarity) / (2 * FUNCTIONS)) ** 0.5)
+
+    def compare(key: tuple, group: pa.Table) -> pa.Table:
+        ids, parts, away, block = (group.column(c).to_numpy() for c in ("doc_id", "component_id", "away", "block"))
+        entries = group.column("entries").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        crossing, found = key[1].as_py() != key[2].as_py(), [np.zeros((2, 0), np.int64)]
+        for i in range(len(ids)):
+            open_to = (ids > ids[i]) & (parts != parts[i]) & (np.abs(away - away[i]) <= 1 - similarity + 1e-9)
+            if crossing:
+                open_to &= block != block[i]
+            others = np.flatnonzero(open_to)
+            others = others[(entries[others] == entries[i]).sum(axis=1) >= least]
+            found.append(np.stack([np.full(len(others), ids[i]), ids[others]]))
+        a, b = np.concatenate(found, axis=1)
+        return pa.table({"a": a, "b": b})
+
+    return compare
+
+
 def _measure(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` with the number of shingles they share and have in all."""
     first = sets.select(F.col("doc_id").alias("a"), F.col("members").alias("members_a"))
@@ -125,8 +165,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     In each band's group every document is first compared with the one of least
     id.  Most groups are then one component.  Where some aren't, only documents of
-    different components are compared, and of those only pairs that the triangle
-    inequality for the two distances to the first document leaves open.
+    different components are compared, and of those only pairs that both their
+    signatures and the triangle inequality for their distances to the first
+    document leave open.
     """
     store = scratch(docs.sparkSession, "near-duplicates")
     signed = store.save(docs.select("doc_id", signature("text", words).alias("s")).select("doc_id", "s.*"), "signatures")
@@ -151,13 +192,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
               .withColumn("component_id", F.coalesce("component_id", "doc_id"))
               .join(measured.select(F.col("a").alias("leader"), F.col("b").alias("doc_id"), "shared", "total"), ["leader", "doc_id"], "left")
               .select("band", "leader", "doc_id", "component_id", away.alias("away")))
-    mixed = placed.groupBy("band").agg(F.min("component_id").alias("x"), F.max("component_id").alias("y")).where("x < y").select("band")
-    open_groups = store.save(placed.join(mixed, "band").where("leader < doc_id"), "open")
-    a, b = open_groups.alias("a"), open_groups.alias("b")
-    reach = 1 - percent / 100 + 1e-9
-    across = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.doc_id") < F.col("b.doc_id"))
-                     & (F.col("a.component_id") != F.col("b.component_id")) & (F.abs(F.col("a.away") - F.col("b.away")) <= reach))
-              .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
+    sizes = placed.groupBy("band").agg(F.min("component_id").alias("x"), F.max("component_id").alias("y"),
+                                       F.ceil(F.count("*") / BLOCK).alias("blocks")).where("x < y").select("band", "blocks")
+    open_groups = store.save(placed.join(sizes, "band").where("leader < doc_id").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")), "open")
+    entries = sets.join(open_groups.select("doc_id").distinct(), "doc_id").select("doc_id", _set_entries("members").alias("entries"))
+    across = (open_groups.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+              .select("band", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "doc_id", "component_id", "away", "block")
+              .join(entries, "doc_id").groupBy("band", "first", "second").applyInArrow(_likely_pairs(percent / 100), "a long, b long").distinct())
     more = store.save(_measure(across, sets).where(near).select("a", "b"), "more")
     if not more.isEmpty():
         classes = connected_components(classes.select(F.col("node").alias("a"), F.col("component_id").alias("b")).unionByName(more))
