@@ -55,7 +55,7 @@ def register_star_tables(spark: SparkSession, star: Star, database: str) -> list
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quote(star.wh.path('_catalog'))}")
     names = []
     for table, (layer, comment, pk, fks) in STAR_TABLES.items():
-        df = getattr(star, table)()
+        df = star.stored(table)  # the catalog table points at its files
         cols = ", ".join(
             f"`{f.name}` {f.dataType.simpleString()}"
             + (f" COMMENT {_quote(COLUMN_COMMENTS[f.name])}" if f.name in COLUMN_COMMENTS else "")

@@ -422,9 +422,11 @@ def checked_append(spark: SparkSession, data_dir: str) -> DataFrame:
     star.wh.save(per_delivery.filter(F.col("violating_rows") > 0)
                  .withColumn("constraint_name", F.lit("positive_amount")), "fact_sale_rejected_deliveries")
     accepted = per_delivery.filter(F.col("violating_rows") == 0).select("source_file")
-    rows = fact.join(F.broadcast(accepted), "source_file", "left_semi")
-    rows.write.mode("append").partitionBy("source_file").parquet(star.wh.path("fact_sale_checked"))
-    return star.wh.table("fact_sale_checked").select(*FACT_COLUMNS, "source_file")
+    rows = fact.join(accepted, "source_file", "left_semi").select(*FACT_COLUMNS, "source_file")
+    path = star.wh.path("fact_sale_checked")
+    rows.repartition("source_file").write.mode("append").partitionBy("source_file").parquet(path)
+    # Every delivery may have been refused, so the schema can't come from files.
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def amount_clamp(spark: SparkSession, data_dir: str, lo: float = 1.0, hi: float = 500.0) -> DataFrame:
@@ -468,7 +470,7 @@ def sale_expect_fail(spark: SparkSession, data_dir: str) -> DataFrame:
                                     for n, _ in silver_sale_rules()])))).alias("error"))
     star.wh.save(errors, "sale_load_errors")
     passed = per.filter(F.col("violating_rows") == 0).select("source_file")
-    bronze.join(F.broadcast(passed), "source_file", "left_semi").write.mode("overwrite") \
+    bronze.join(passed, "source_file", "left_semi").repartition("source_file").write.mode("overwrite") \
         .partitionBy("source_file").parquet(star.wh.path("bronze_sale_checked"))
     return per.select("source_file", "rows", "violating_rows",
                       F.when(F.col("violating_rows") > 0, F.lit("failed")).otherwise(F.lit("written"))

@@ -17,6 +17,7 @@ from tessera.functions.sums import exact_sum
 from tessera.operators.asof import delivery_steps
 from tessera.operators.joins import broadcast_if_small
 from tessera.plans.star import FACT_COLUMNS, SMALL_DIMENSION_ROWS, Star, type_sales
+from tessera.sources.tables import stream_path
 from tessera.storage import Warehouse
 from tessera.streaming.runs import run_available, write_batch
 from tessera.streaming.scd import IncrementalScd2
@@ -57,7 +58,7 @@ SALE_FEED_SCHEMA = StructType([StructField(c, StringType()) for c in (
 
 
 def ingest_sales(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                 deliveries_per_run: int | None = None, glob: str | None = None) -> DataFrame:
+                 deliveries_per_run: int | None = None) -> DataFrame:
     """Type every sale delivery file that has arrived in ``landing`` into bronze, then stop.
 
     Rerunning with the same checkpoint reads only files that arrived since.
@@ -65,8 +66,6 @@ def ingest_sales(spark: SparkSession, landing: str, target: str, checkpoint: str
     reader = spark.readStream.schema(SALE_FEED_SCHEMA)
     if deliveries_per_run:
         reader = reader.option("maxFilesPerTrigger", deliveries_per_run)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     stream = reader.parquet(landing)
     run_available(stream, lambda df, batch_id: write_batch(type_sales(df), target, batch_id), checkpoint)
     return spark.read.parquet(target).drop("_batch")
@@ -75,8 +74,7 @@ def ingest_sales(spark: SparkSession, landing: str, target: str, checkpoint: str
 def bronze_sale_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze sales ingested as a stream from the landing folder of the sale feed."""
     wh = Warehouse.fresh(spark, "bronze_sale_stream")
-    return ingest_sales(spark, data_dir, wh.path("bronze_sale"), wh.path("_checkpoints/bronze_sale"),
-                        glob="sale_feed.parquet")
+    return ingest_sales(spark, stream_path(data_dir, "sale_feed"), wh.path("bronze_sale"), wh.path("_checkpoints/bronze_sale"))
 
 
 # ---------------------------------------------------------------- SCD2 kept by a stream

@@ -26,7 +26,7 @@ from tessera.operators import vault as V
 from tessera.operators.quality import require_not_null
 from tessera.operators.rows import pick_greatest
 from tessera.sources.tables import (CUSTOMER_DDL, LINEITEM_DDL, NATION_DDL, ORDERS_DDL, REGION_DDL,
-                                    conform, read_table)
+                                    conform, read_table, stream_path)
 from tessera.storage import RunClock, Warehouse
 from tessera.streaming.runs import fan_out, run_available
 
@@ -61,9 +61,10 @@ class RawVault:
     Each source is read as a file stream with its declared schema.  A
     micro-batch may hold several load batches; they are landed one at a time,
     in batch order, each stamped with the time of its own run (shared by all
-    sources of that batch).  A batch already landed is skipped, so a replayed
-    micro-batch or a rerun after a stop never lands rows twice, and a rerun
-    with no new input changes nothing.
+    sources of that batch).  Each micro-batch adds to a load batch under its own
+    number, in the raw table and in every target.  One that was stopped halfway
+    is replayed and replaces what it had written, rows of a load batch that
+    arrive later are added, and a rerun with no new input changes nothing.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, wh: Warehouse | None = None,
@@ -81,8 +82,7 @@ class RawVault:
     def source_stream(self, name: str) -> DataFrame:
         e = ENTITIES[name]
         schema = self.source(name).schema
-        return (self.spark.readStream.schema(schema).option("pathGlobFilter", f"{e.source}.parquet")
-                .parquet(self.data_dir))
+        return self.spark.readStream.schema(schema).parquet(stream_path(self.data_dir, e.source))
 
     def landed_batches(self, raw: str) -> set[int]:
         if not self.wh.exists(raw):
@@ -95,34 +95,27 @@ class RawVault:
             self.run_times[batch] = self.clock.tick()
         return self.run_times[batch]
 
-    def land_batch(self, entity: str, rows: DataFrame, batch: int, targets: Sequence[str]) -> None:
+    def land_batch(self, entity: str, rows: DataFrame, batch: int, targets: Sequence[str], arrival: int) -> None:
         e = ENTITIES[entity]
         stamped = rows.drop(BATCH).withColumn("load_ts", F.lit(self.run_time(batch)))
-        self.wh.save_partition(stamped, e.raw, BATCH, batch)
-        staged = e.stage(self.wh.table(e.raw).filter(F.col(BATCH) == batch))
-        writers = {t: (lambda df, t=t: self.wh.save_partition(e.targets[t](df), t, BATCH, batch))
+        staged = e.stage(self.wh.save_arrival(stamped, e.raw, BATCH, batch, arrival))
+        writers = {t: (lambda df, t=t: self.wh.save_arrival(e.targets[t](df), t, BATCH, batch, arrival))
                    for t in targets if t in e.targets}
         if writers:
             fan_out(staged, writers)
 
-    def land_micro_batch(self, entity: str, rows: DataFrame, targets: Sequence[str]) -> None:
-        e = ENTITIES[entity]
+    def land_micro_batch(self, entity: str, rows: DataFrame, targets: Sequence[str], arrival: int = 0) -> None:
         # One value per load batch in this micro-batch reaches the Spark driver.  Each
         # batch is then read again with a pushed-down filter on its number,
         # rather than caching the whole micro-batch.
         present = sorted(r[0] for r in rows.select(BATCH).distinct().collect() if r[0] is not None)
-        done = self.landed_batches(e.raw)
         for b in present:
-            if b not in done:
-                self.land_batch(entity, rows.filter(F.col(BATCH) == b), b, targets)
+            self.land_batch(entity, rows.filter(F.col(BATCH) == b), b, targets, arrival)
 
     def land_reference(self, batch: int) -> None:
         for name, ddl in (("nation", NATION_DDL), ("region", REGION_DDL)):
-            raw = f"raw_{name}"
-            if not self.wh.exists(raw):
-                rows = conform(read_table(self.spark, self.data_dir, f"src_{name}"), ddl)
-                self.wh.save_partition(rows.withColumn("load_ts", F.lit(self.run_time(batch))),
-                                       raw, BATCH, batch)
+            rows = conform(read_table(self.spark, self.data_dir, f"src_{name}"), ddl)
+            self.wh.save_partition(rows.withColumn("load_ts", F.lit(self.run_time(batch))), f"raw_{name}", BATCH, batch)
 
     def build_reference(self) -> None:
         """Rebuild ref_region and ref_nation from the landed sources, stamped with this run."""
@@ -139,7 +132,7 @@ class RawVault:
             self.land_reference(1)
         for e in entities:
             run_available(self.source_stream(e),
-                          lambda df, batch_id, e=e: self.land_micro_batch(e, df, targets),
+                          lambda df, batch_id, e=e: self.land_micro_batch(e, df, targets, batch_id),
                           self.wh.path(f"_checkpoints/{ENTITIES[e].raw}"))
         if reference:
             self.build_reference()

@@ -41,3 +41,11 @@ def conform(df: DataFrame, ddl: str, keep: tuple[str, ...] = ()) -> DataFrame:
     cols = [(F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in schema.fields]
     return df.select(*cols, *keep)
+
+
+def stream_path(data_dir: str, table: str) -> str:
+    """Path for a file stream of the table, whether it is one file or a folder of part files.
+
+    A file stream takes a plain path for a folder; a pattern matches either.
+    """
+    return f"{data_dir}/{table}.parque[t]"

@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -31,6 +32,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+#: Partition column of what one micro-batch added to a partition; readers don't see it.
+ARRIVAL = "_arrival"
+
+
 class Warehouse:
     """A folder of Parquet tables, one sub-folder per table."""
 
@@ -66,8 +71,18 @@ class Warehouse:
         """
         df.write.mode("overwrite").parquet(f"{self.path(table)}/{column}={value}")
 
+    def save_arrival(self, df: DataFrame, table: str, column: str, value, arrival: int) -> DataFrame:
+        """Add one micro-batch's rows to a partition and return them as stored.
+
+        The same micro-batch replaces its own rows, so a replay neither doubles
+        nor loses any, and later ones add theirs.
+        """
+        path = f"{self.path(table)}/{column}={value}/{ARRIVAL}={arrival}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path).withColumn(column, F.lit(value))
+
     def table(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        return self.spark.read.parquet(self.path(table)).drop(ARRIVAL)
 
     def exists(self, table: str) -> bool:
         try:

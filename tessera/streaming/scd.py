@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +30,20 @@ class IncrementalScd2:
         self.root = root.rstrip("/")
         self.keys, self.sequence_by = list(keys), sequence_by
         self.tie_breakers, self.exclude = list(tie_breakers), list(exclude)
-        # By default a quarter as many buckets as shuffle partitions (at least 8), so
-        # bucket size follows the cluster's sizing.
-        self.buckets = buckets or max(8, int(spark.conf.get("spark.sql.shuffle.partitions")) // 4)
+        self.buckets = self._settled_buckets(buckets)
+
+    def _settled_buckets(self, wanted: int | None) -> int:
+        """The bucket count that the stored dimension was begun with; a new one keeps ``wanted``.
+
+        A key must stay in its bucket whatever a later session is set to.
+        """
+        stored = f"{self.root}/settings"
+        try:
+            return self.spark.read.parquet(stored).first().buckets
+        except AnalysisException:
+            count = wanted or max(8, int(self.spark.conf.get("spark.sql.shuffle.partitions")) // 4)
+            self.spark.range(1).select(F.lit(count).alias("buckets")).write.parquet(stored)
+            return count
 
     @property
     def changes_path(self) -> str:

@@ -10,34 +10,29 @@ from tessera.operators.history import as_of, diff_snapshots, summarize_history
 from tessera.plans.upkeep import VersionedTable
 from tessera.storage import Warehouse
 
-FACT = "transaction_id bigint, product_id bigint, store_id bigint, sales_amount double"
-
-
-def test_update_delete_merge_restore_scenario(spark):
-    # Five made-up sales; 10003 and 10005 are product 2 at 79.
-    rows = [(10001, 1, 1, 50.0), (10002, 4, 1, 79.0), (10003, 2, 2, 79.0), (10004, 3, 2, 60.0),
-            (10005, 2, 1, 79.0)]
-    table = VersionedTable(Warehouse.fresh(spark, "test_scenario"), "fact_sales", ["transaction_id"])
-    v = table.commit(spark.createDataFrame(rows, FACT), "insert")
-
-    def total(df):
-        return df.agg(F.sum("sales_amount")).first()[0]
-
-    assert total(v) == 347
-    v = table.commit(dml.update(v, F.col("product_id") == 2, {"sales_amount": F.lit(89.0)}), "update")
-    assert total(v) == 367
-    v = table.commit(dml.delete(v, F.col("transaction_id") == 10001), "delete")
-    assert total(v) == 317
-    before_update = as_of(table.history(), ["transaction_id"], 1)
-    v = table.commit(dml.merge(v, before_update, ["transaction_id"], ["sales_amount"]), "merge")
-    assert total(v) == 297 and v.count() == 4
+LOANS = "copy string, shelf string, days int"
+
+
+def test_versions_of_a_changing_table(spark):
+    # Library loans, made up for this test.
+    table = VersionedTable(Warehouse.fresh(spark, "test_loans"), "loans", ["copy"])
+    loans = table.commit(spark.createDataFrame(
+        [("atlas", "maps", 7), ("globe", "maps", 7), ("ferns", "plants", 14), ("moss", "plants", 14), ("tuba", "music", 3), ("oboe", None, 3)],
+        LOANS), "insert")
+    days = lambda df: {r.copy: r.days for r in df.collect()}
+
+    loans = table.commit(dml.delete(loans, F.col("shelf") == "music"), "delete")
+    assert days(loans) == {"atlas": 7, "globe": 7, "ferns": 14, "moss": 14, "oboe": 3}
+    loans = table.commit(dml.update(loans, F.col("days") > 10, {"days": F.col("days") + 7}), "update")
+    assert days(loans) == {"atlas": 7, "globe": 7, "ferns": 21, "moss": 21, "oboe": 3}
+    loans = table.commit(dml.merge(loans, as_of(table.history(), ["copy"], 1), ["copy"], ["days"]), "merge")
+    assert days(loans) == {"atlas": 7, "globe": 7, "ferns": 14, "moss": 14, "oboe": 3}
     summary = {r.version: (r.operation, r.rows_inserted, r.rows_updated, r.rows_deleted)
                for r in summarize_history(table.history(), table.operations).collect()}
-    assert summary == {1: ("insert", 5, 0, 0), 2: ("update", 0, 2, 0), 3: ("delete", 0, 0, 1),
-                       4: ("merge", 0, 2, 0)}
-    for n in (1, 2, 3, 4):
+    assert summary == {1: ("insert", 6, 0, 0), 2: ("delete", 0, 0, 1), 3: ("update", 0, 2, 0), 4: ("merge", 0, 2, 0)}
+    for n in summary:
         snap = table.snapshot(n)
-        back = as_of(table.history(), ["transaction_id"], n).select(*snap.columns)
+        back = as_of(table.history(), ["copy"], n).select(*snap.columns)
         assert snap.exceptAll(back).count() == 0 and back.exceptAll(snap).count() == 0
 
 

@@ -39,20 +39,19 @@ def test_metrics_count_each_rule_alone(rows):
 
 
 def test_constraint_scenario(spark, tmp_path):
-    # Heart rates of a small made-up table: a CHECK of 60..100 fails, passes after clamping,
-    # and then rejects a mixed insert whole.
-    table = spark.createDataFrame([(1, "a", 50), (2, "b", 79), (3, "c", 90), (4, "d", 60), (5, "e", 120)],
-                                  "id int, name string, heart_rate int")
-    check = [("rate_range", F.col("heart_rate").between(60, 100))]
-    assert check_violations(table, check, "body_health").first().violating_rows == 2
-    fixed = table.withColumn("heart_rate", clamp("heart_rate", 60, 100))
-    assert [r.heart_rate for r in fixed.orderBy("id").collect()] == [60, 79, 90, 60, 100]
-    assert check_violations(fixed, check, "body_health").first().can_add
-    target = str(tmp_path / "body_health")
+    # Greenhouse humidity, made up for this test: three of eight readings are outside what the sensor can show.
+    table = spark.createDataFrame([("north", h, float(v)) for h, v in enumerate([41, -3, 55, 101, 0, 100, 250, 62])],
+                                  "bed string, hour int, humidity double")
+    check = [("possible_humidity", F.col("humidity").between(0, 100))]
+    assert check_violations(table, check, "readings").first().violating_rows == 3
+    fixed = table.withColumn("humidity", clamp("humidity", 0, 100))
+    assert [r.humidity for r in fixed.orderBy("hour").collect()] == [41, 0, 55, 100, 0, 100, 100, 62]
+    assert check_violations(fixed, check, "readings").first().can_add
+    target = str(tmp_path / "readings")
     fixed.write.parquet(target)
     with pytest.raises(ConstraintError):
-        checked_append(spark.createDataFrame([(6, "f", 80), (7, "g", 130)], table.schema), target, check)
-    assert spark.read.parquet(target).count() == 5
+        checked_append(spark.createDataFrame([("south", 0, 33.0), ("south", 1, -0.5), ("south", 2, 40.0)], table.schema), target, check)
+    assert spark.read.parquet(target).count() == 8
 
 
 def test_check_passes_null(spark):
