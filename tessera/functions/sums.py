@@ -15,12 +15,12 @@ def exact_sum(c, scale: int = 10) -> Column:
 
     Floating-point addition is not associative: the same rows summed over a
     different partitioning can differ in the last bits.  Amounts that a decimal
-    of ``scale`` places holds exactly are summed as decimals.  Very large or fine
+    of ``scale`` places holds to twelve digits are summed as decimals.  Very large or fine
     ones, infinities and NaN are summed as they are.  NULL if all are NULL.
     """
     v = F.col(c) if isinstance(c, str) else c
     as_decimal = F.when(F.abs(v) < LARGEST_EXACT, v).try_cast(f"decimal(38,{scale})")
-    holds = F.coalesce(as_decimal.cast("double") == v, F.lit(False))
+    holds = F.coalesce(F.abs(as_decimal.cast("double") - v) <= F.abs(v) * 1e-12, F.lit(False))
     total = F.sum(F.when(holds, as_decimal)).cast("double")
     rest = F.sum(F.when(~holds, v))
     return F.when(rest.isNull(), total).otherwise(F.coalesce(total, F.lit(0.0)) + rest)
