@@ -72,8 +72,8 @@ def _entries(members: np.ndarray) -> np.ndarray:
     return np.stack([low, high], axis=1).ravel()
 
 
-def _band_keys(members: np.ndarray) -> np.ndarray:
-    entries = _entries(members).reshape(BANDS, BAND_ROWS).astype(np.uint64)
+def _band_keys(entries: np.ndarray) -> np.ndarray:
+    entries = entries.view(np.uint32).reshape(BANDS, BAND_ROWS).astype(np.uint64)
     with np.errstate(over="ignore"):
         return mix((entries * _hash_functions()[2]).sum(axis=1) + np.arange(BANDS, dtype=np.uint64) * np.uint64(0x632BE59BD9B4E019))
 
@@ -88,7 +88,7 @@ def signature(text: str, words: int) -> Column:
             for members in shingle_sets(texts, words):
                 sizes.append(len(members))
                 halves.append((members.sum(dtype=np.uint64), mix(members ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum(dtype=np.uint64)))
-                bands.append(_band_keys(members) if len(members) else members)
+                bands.append(_band_keys(_entries(members)) if len(members) else members)
             halves = np.array(halves, np.uint64).reshape(-1, 2).view(np.int64)
             offsets = np.concatenate([[0], np.cumsum([len(b) for b in bands])]).astype(np.int32)
             flat = np.concatenate([np.zeros(0, np.uint64), *bands]).view(np.int64)
@@ -126,7 +126,10 @@ def _set_entries(members: str) -> Column:
 
 
 def _likely_pairs(similarity: float):
-    """Pairs of one tile in different components whose signatures and distances leave a link open."""
+    """Pairs of one tile in different components whose signatures and distances leave a link open.
+
+    A pair that meets in several bands is returned in the first of them.
+    """
     # The share of equal entries strays from the similarity by this much in fewer than one pair of 30,000.
     least = 2 * FUNCTIONS * (similarity - 4 * (similarity * (1 - similarity) / (2 * FUNCTIONS)) ** 0.5)
 
@@ -134,12 +137,15 @@ def _likely_pairs(similarity: float):
         ids, parts, away, block = (group.column(c).to_numpy() for c in ("doc_id", "component_id", "away", "block"))
         entries = group.column("entries").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         crossing, found = key[1].as_py() != key[2].as_py(), [np.zeros((2, 0), np.int64)]
+        turn = int(np.flatnonzero(_band_keys(entries[0]).view(np.int64) == key[0].as_py())[0])
+        bands = entries.reshape(len(ids), BANDS, BAND_ROWS)[:, :turn]
         for i in range(len(ids)):
             open_to = (ids > ids[i]) & (parts != parts[i]) & (np.abs(away - away[i]) <= 1 - similarity + 1e-9)
             if crossing:
                 open_to &= block != block[i]
             others = np.flatnonzero(open_to)
             others = others[(entries[others] == entries[i]).sum(axis=1) >= least]
+            others = others[~(bands[others] == bands[i]).all(axis=2).any(axis=1)]
             found.append(np.stack([np.full(len(others), ids[i]), ids[others]]))
         a, b = np.concatenate(found, axis=1)
         return pa.table({"a": a, "b": b})
