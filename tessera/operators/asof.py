@@ -29,7 +29,3 @@ def delivery_steps(rows: DataFrame, keys: Sequence[str], delivery: Column,
         .withColumn("_to", F.lead("_delivery").over(nxt))
     return running.select(*keys, F.col("_delivery").alias("_from"), "_to",
                           *[F.col(f"_best.{v}").alias(v) for v in values if v not in keys])
-
-
-def valid_on(day: Column) -> Column:
-    return (F.col("_from") <= day) & (F.col("_to").isNull() | (day < F.col("_to")))

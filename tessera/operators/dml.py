@@ -10,7 +10,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 
-from tessera.operators.joins import broadcast_if_small
 from pyspark.sql import functions as F
 
 
@@ -41,7 +40,7 @@ def assert_unique_source(source: DataFrame, on: Sequence[str], target: DataFrame
     repeated = source.groupBy(*on).count().filter(F.col("count") > 1)
     if target is not None and repeated.limit(1).count():
         # Only the repeated keys (usually none) are looked up in the target.
-        repeated = target.select(*on).join(broadcast_if_small(repeated), list(on))
+        repeated = target.select(*on).join(repeated, list(on))
     dup = repeated.limit(1).collect()
     if dup:
         raise MergeConflictError(f"several source rows match key {dup[0].asDict()}")
@@ -60,16 +59,14 @@ def merge(target: DataFrame, source: DataFrame, on: Sequence[str],
         assert_unique_source(source, on, None if insert else target)
     src = source.select(*on, *[F.col(c).alias(f"_src_{c}") for c in update_columns],
                         F.lit(True).alias("_matched"))
-    # A small change set is broadcast so the target is not shuffled.
-    joined = target.join(broadcast_if_small(src), list(on), "left")
+    joined = target.join(src, list(on), "left")
     merged = joined.select(*[
         (F.when(F.col("_matched"), F.col(f"_src_{c}")).otherwise(F.col(c)).alias(c)
          if c in update_columns else F.col(c))
         for c in target.columns])
     if insert:
-        # Keys the target already has, found map-side from the (small) source keys.
-        matched = target.select(*on).join(broadcast_if_small(source.select(*on).distinct()), list(on), "left_semi")
-        new_rows = source.join(broadcast_if_small(matched), list(on), "left_anti").select(*target.columns)
+        matched = target.select(*on).join(source.select(*on).distinct(), list(on), "left_semi")
+        new_rows = source.join(matched, list(on), "left_anti").select(*target.columns)
         merged = merged.unionByName(new_rows)
     return merged
 
@@ -101,6 +98,6 @@ def with_identity(df: DataFrame, column: str, order_by: Sequence[str | Column],
         "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0))).select("_pid", "_offset")
     base = (after - start + step) if after is not None else 0
-    return (ranged.join(F.broadcast(offsets), "_pid")
+    return (ranged.join(offsets, "_pid")
             .withColumn(column, F.lit(start + base) + (F.col("_offset") + F.col("_pos")) * F.lit(step))
             .drop("_pid", "_pos", "_offset"))

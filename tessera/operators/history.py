@@ -14,7 +14,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.joins import broadcast_if_small
 from tessera.operators.rows import pick_greatest
 
 
@@ -39,12 +38,8 @@ def changed_keys(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Da
 
 
 def change_rows(before: DataFrame, after: DataFrame, keys: Sequence[str], changed: DataFrame,
-                version: int, max_broadcast_keys: int = 1_000_000) -> DataFrame:
-    """Full change rows for ``changed`` keys: new values, or old ones for deletes.
-
-    The changed keys are broadcast when few, so neither snapshot is shuffled.
-    """
-    changed = broadcast_if_small(changed, max_broadcast_keys)
+                version: int) -> DataFrame:
+    """Full change rows for ``changed`` keys: new values, or old ones for deletes."""
     upserted = after.join(changed.filter(F.col("operation") != "delete"), list(keys))
     deleted = before.join(changed.filter(F.col("operation") == "delete"), list(keys))
     return upserted.unionByName(deleted).select(F.lit(version).cast("int").alias("version"), "operation",

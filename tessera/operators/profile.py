@@ -27,7 +27,7 @@ def text_column_stats(df: DataFrame) -> DataFrame:
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         F.max(F.length("value")).alias("max_length"))
-    return (stats.join(F.broadcast(order), "column_name").orderBy("ordinal")
+    return (stats.join(order, "column_name").orderBy("ordinal")
             .select("column_name", "null_count", "distinct_count", "min_value", "max_value",
                     "max_length"))
 

@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.joins import broadcast_if_small
 from tessera.operators.rows import pick_greatest, with_next_in_key
 
 START, END = "__START_AT", "__END_AT"
@@ -65,17 +64,16 @@ def scd1(changes: DataFrame, keys: Sequence[str], sequence_by: str,
 
 
 def upsert_latest(target: DataFrame | None, changes: DataFrame, keys: Sequence[str],
-                  order: Sequence[Column], max_broadcast_keys: int = 1_000_000) -> DataFrame:
+                  order: Sequence[Column]) -> DataFrame:
     """Merge change rows into a keyed table, keeping the greatest row per key.
 
     Because the winner depends only on ``order`` (then the whole row), merging
     deliveries one at a time or all at once gives the same table.  Target rows
-    whose key the changes do not touch pass through untouched; when the
-    changed keys are few they are broadcast, so those rows are never shuffled.
+    whose key the changes do not touch pass through untouched.
     """
     if target is None:
         return pick_greatest(changes, keys, order)
-    touched_keys = broadcast_if_small(changes.select(*keys).distinct(), max_broadcast_keys)
+    touched_keys = changes.select(*keys).distinct()
     untouched = target.join(touched_keys, list(keys), "left_anti")
     touched = target.join(touched_keys, list(keys), "left_semi")
     return untouched.unionByName(pick_greatest(touched.unionByName(changes), keys, order))

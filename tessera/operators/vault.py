@@ -122,13 +122,10 @@ def sat_orders_bv(sat: DataFrame) -> DataFrame:
 
 def with_geography(df: DataFrame, nation: DataFrame, region: DataFrame,
                    nation_key: str = "c_nationkey") -> DataFrame:
-    """Left join nation and region names (and keys) through ``nation_key``.
-
-    Nation and region are small fixed reference tables and are broadcast.
-    """
-    n = F.broadcast(nation.select(F.col("n_nationkey").alias("_nk"), F.col("n_name").alias("nation_name"),
-                                  F.col("n_regionkey").alias("_nrk")))
-    r = F.broadcast(region.select(F.col("r_regionkey").alias("_rk"), F.col("r_name").alias("region_name")))
+    """Left join nation and region names (and keys) through ``nation_key``."""
+    n = nation.select(F.col("n_nationkey").alias("_nk"), F.col("n_name").alias("nation_name"),
+                      F.col("n_regionkey").alias("_nrk"))
+    r = region.select(F.col("r_regionkey").alias("_rk"), F.col("r_name").alias("region_name"))
     return (df.join(n, F.col(nation_key) == F.col("_nk"), "left")
               .join(r, F.col("_nrk") == F.col("_rk"), "left"))
 
@@ -166,8 +163,8 @@ def fact_customer_orders(link: DataFrame, orders_dim: DataFrame, customer_dim: D
     o = orders_dim.select("dim_order_key", F.col("o_totalprice").alias("total_price"),
                           F.col("o_orderdate").alias("order_date"))
     c = customer_dim.select("dim_customer_key", "c_nationkey")
-    n = F.broadcast(nation.select(F.col("n_nationkey").alias("dim_nation_key"), "n_regionkey"))
-    r = F.broadcast(region.select(F.col("r_regionkey").alias("dim_region_key")))
+    n = nation.select(F.col("n_nationkey").alias("dim_nation_key"), "n_regionkey")
+    r = region.select(F.col("r_regionkey").alias("dim_region_key"))
     return (l.join(o, l["sha1_hub_orderkey"] == o["dim_order_key"])
              .join(c, l["sha1_hub_custkey"] == c["dim_customer_key"])
              .join(n, F.col("c_nationkey") == F.col("dim_nation_key"), "left")

@@ -86,4 +86,4 @@ def table_create_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     meta = spark.createDataFrame(rows, "table_name STRING, ordinal INT, column_name STRING, data_type STRING, "
                                        "column_comment STRING, table_comment STRING, quality STRING, "
                                        "primary_key STRING, references STRING")
-    return meta.join(F.broadcast(counts), "table_name")
+    return meta.join(counts, "table_name")

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tessera.functions.dates import delivery_date, parse_calendar_date, parse_short_date
 from tessera.functions.sums import exact_sum
 from tessera.functions.text import rescued_json, strict_decimal_text, strict_integer_text
-from tessera.operators.joins import broadcast_if_small
 from tessera.operators.quality import (check_violations, clamp, expect, expectation_metrics,
                                        failed_rules, pk_violations, quarantine, violates)
 from tessera.operators.scd import as_of, current, late_changes, scd1, scd2, upsert_latest
@@ -47,10 +46,6 @@ def sale_rules() -> list[tuple[str, Column]]:
     return [*silver_sale_rules(), ("positive_amount", F.col("sales_amount") > 0)]
 
 
-# Small fixed dimensions (calendar, catalogue, stores) are broadcast below this row count.
-SMALL_DIMENSION_ROWS = 1_000_000
-
-
 def type_sales(feed: DataFrame) -> DataFrame:
     """Bronze typing of sale text: ``customer_id`` INT, ``sales_amount`` DOUBLE, ``_rescued_data``."""
     cust, cust_failed = strict_integer_text("customer_id", "int")
@@ -89,20 +84,13 @@ def resolve_sales(sales: DataFrame, dim_date: DataFrame, dim_customer: DataFrame
 
     Dates match as days (sale ``M/d/yy`` text against calendar ``M/d/yyyy``);
     customers by id, products by exact SKU, stores by exact business key.
-    Calendar, catalogue and store tables are small and fixed in size, so they
-    are broadcast after a size check; the customer dimension grows with the
-    data and is broadcast only while its current keys stay under the bound,
-    otherwise Spark shuffles both sides (and adaptive execution splits a hot
-    customer's partition).
+    Adaptive execution chooses each join from measured bytes, and splits a hot
+    customer's partition if both sides are shuffled.
     """
-    dates = broadcast_if_small(dim_date.select("date_id", parse_calendar_date("date").alias("_day")),
-                               SMALL_DIMENSION_ROWS)
-    customers = broadcast_if_small(current(dim_customer).select(F.col("customer_id").alias("_cid")),
-                                   SMALL_DIMENSION_ROWS)
-    products = broadcast_if_small(current(dim_product).select("product_id", F.col("sku").alias("_sku")),
-                                  SMALL_DIMENSION_ROWS)
-    stores = broadcast_if_small(current(dim_store).select("store_id", F.col("business_key").alias("_bk")),
-                                SMALL_DIMENSION_ROWS)
+    dates = dim_date.select("date_id", parse_calendar_date("date").alias("_day"))
+    customers = current(dim_customer).select(F.col("customer_id").alias("_cid"))
+    products = current(dim_product).select("product_id", F.col("sku").alias("_sku"))
+    stores = current(dim_store).select("store_id", F.col("business_key").alias("_bk"))
     s = sales.withColumn("_day", parse_short_date("transaction_date")) \
         .withColumn("customer_id", F.col("customer_id").cast("bigint"))
     return (s.join(dates, "_day")
@@ -360,14 +348,14 @@ def star_join_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows with dimension attributes, prefixed so names do not clash."""
     star = _star(spark, data_dir, "star_join_report")
     fact = star.fact_sale()
-    d = F.broadcast(star.dim_date().select("date_id", "date", "month_name"))
+    d = star.dim_date().select("date_id", "date", "month_name")
     c = current(star.dim_customer()).select("customer_id", F.col("name").alias("customer_name"),
                                             F.col("email").alias("customer_email"))
-    p = F.broadcast(current(star.dim_product()).select("product_id", F.col("sku").alias("product_sku"),
-                                                       F.col("name").alias("product_name")))
-    s = F.broadcast(current(star.dim_store()).select("store_id", F.col("name").alias("store_name"),
-                                                     F.col("city").alias("store_city")))
-    return (fact.join(d, "date_id").join(broadcast_if_small(c, SMALL_DIMENSION_ROWS), "customer_id")
+    p = current(star.dim_product()).select("product_id", F.col("sku").alias("product_sku"),
+                                           F.col("name").alias("product_name"))
+    s = current(star.dim_store()).select("store_id", F.col("name").alias("store_name"),
+                                         F.col("city").alias("store_city"))
+    return (fact.join(d, "date_id").join(c, "customer_id")
             .join(p, "product_id").join(s, "store_id")
             .select("transaction_id", "date_id", "date", "month_name", "customer_id", "customer_name",
                     "customer_email", "product_id", "product_sku", "product_name", "store_id",
@@ -380,14 +368,11 @@ def orphan_flags(star: Star) -> DataFrame:
     """Every clean sale with one flag per dimension it fails to match."""
     s = star.silver_sale().withColumn("_day", parse_short_date("transaction_date"))
     dim_date, dim_customer, dim_product, dim_store = star.dimensions()
-    days = F.broadcast(dim_date.select(parse_calendar_date("date").alias("_day"))
-                       .filter(F.col("_day").isNotNull()).distinct().withColumn("_hd", F.lit(True)))
-    custs = broadcast_if_small(current(dim_customer).select(F.col("customer_id").alias("_cid"))
-                               .distinct().withColumn("_hc", F.lit(True)), SMALL_DIMENSION_ROWS)
-    prods = F.broadcast(current(dim_product).select(F.col("sku").alias("_sku")).distinct()
-                        .withColumn("_hp", F.lit(True)))
-    stores = F.broadcast(current(dim_store).select(F.col("business_key").alias("_bk")).distinct()
-                         .withColumn("_hs", F.lit(True)))
+    days = (dim_date.select(parse_calendar_date("date").alias("_day"))
+            .filter(F.col("_day").isNotNull()).distinct().withColumn("_hd", F.lit(True)))
+    custs = current(dim_customer).select(F.col("customer_id").alias("_cid")).distinct().withColumn("_hc", F.lit(True))
+    prods = current(dim_product).select(F.col("sku").alias("_sku")).distinct().withColumn("_hp", F.lit(True))
+    stores = current(dim_store).select(F.col("business_key").alias("_bk")).distinct().withColumn("_hs", F.lit(True))
     j = (s.join(days, "_day", "left")
           .join(custs, F.col("customer_id").cast("bigint") == F.col("_cid"), "left")
           .join(prods, F.col("product") == F.col("_sku"), "left")
@@ -446,14 +431,22 @@ def sale_expect_warn(spark: SparkSession, data_dir: str) -> DataFrame:
                          failed_rules(sale_rules()).alias("failed_rules"))
 
 
-def sale_expect_fail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load deliveries under a fail policy: a delivery with any violation is refused whole.
+class ExpectationsFailed(Exception):
+    """Deliveries were refused.  ``report`` has every delivery's status."""
+
+    def __init__(self, message: str, report: DataFrame):
+        super().__init__(message)
+        self.report = report
+
 
-    Each delivery is validated in one aggregation before anything is written;
-    refused deliveries get an error naming their failed rules in
-    ``sale_load_errors`` and do not block later deliveries.
+def load_or_fail(star: Star) -> DataFrame:
+    """Load sale deliveries, and raise :class:`ExpectationsFailed` if any had to be refused.
+
+    Each delivery is validated whole before anything is written.  One that
+    breaks an expectation is not written and does not keep others from being
+    loaded; its failed rules are kept in ``sale_load_errors``.  The error comes
+    last and names the failed rules with their rows.
     """
-    star = _star(spark, data_dir, "sale_expect_fail")
     bronze = star.bronze_sale()
     any_bad = F.lit(False)
     for _, p in silver_sale_rules():
@@ -472,9 +465,22 @@ def sale_expect_fail(spark: SparkSession, data_dir: str) -> DataFrame:
     passed = per.filter(F.col("violating_rows") == 0).select("source_file")
     bronze.join(passed, "source_file", "left_semi").repartition("source_file").write.mode("overwrite") \
         .partitionBy("source_file").parquet(star.wh.path("bronze_sale_checked"))
-    return per.select("source_file", "rows", "violating_rows",
-                      F.when(F.col("violating_rows") > 0, F.lit("failed")).otherwise(F.lit("written"))
-                      .alias("status"))
+    report = per.select("source_file", "rows", "violating_rows",
+                        F.when(F.col("violating_rows") > 0, F.lit("failed")).otherwise(F.lit("written"))
+                        .alias("status"))
+    totals = per.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n, _ in silver_sale_rules()]).first().asDict()
+    failed = [f"{n} ({rows} rows)" for n, rows in totals.items() if rows]
+    if failed:
+        raise ExpectationsFailed(f"sale deliveries refused: {', '.join(failed)}", report)
+    return report
+
+
+def sale_expect_fail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load deliveries under a fail policy and report which were written and which refused."""
+    try:
+        return load_or_fail(_star(spark, data_dir, "sale_expect_fail"))
+    except ExpectationsFailed as refused:
+        return refused.report
 
 
 def sale_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -530,8 +536,7 @@ def sale_date_parse(spark: SparkSession, data_dir: str) -> DataFrame:
             .filter(F.col("_day").isNotNull()).distinct().withColumn("_hit", F.lit(True)))
     per_text = sales.groupBy("transaction_date").agg(F.count(F.lit(1)).alias("sale_rows")) \
         .withColumn("sale_date", parse_short_date("transaction_date"))
-    return (per_text.join(broadcast_if_small(days, SMALL_DIMENSION_ROWS),
-                          F.col("sale_date") == F.col("_day"), "left")
+    return (per_text.join(days, F.col("sale_date") == F.col("_day"), "left")
             .select("transaction_date", "sale_date", F.col("_hit").isNotNull().alias("in_calendar"),
                     "sale_rows"))
 
@@ -585,15 +590,11 @@ def fact_sale_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     # The last microsecond of the sale day in UTC, whatever the session time zone.
     s = s.withColumn("_t", F.make_timestamp(F.year("_day"), F.month("_day"), F.dayofmonth("_day"), F.lit(23),
                                             F.lit(59), F.lit(59.999999).cast("decimal(8,6)"), F.lit("UTC")))
-    dates = broadcast_if_small(dim_date.select("date_id", parse_calendar_date("date").alias("_day")),
-                               SMALL_DIMENSION_ROWS)
+    dates = dim_date.select("date_id", parse_calendar_date("date").alias("_day"))
     cust = dim_customer.select(F.col("customer_id").alias("_cid"), F.col("__START_AT").alias("_cs"),
                                F.col("__END_AT").alias("_ce"))
-    prod = broadcast_if_small(dim_product.select("product_id", F.col("sku").alias("_sku"),
-                                                 F.col("__START_AT").alias("_ps"),
-                                                 F.col("__END_AT").alias("_pe")), SMALL_DIMENSION_ROWS)
-    stores = broadcast_if_small(current(dim_store).select("store_id", F.col("business_key").alias("_bk")),
-                                SMALL_DIMENSION_ROWS)
+    prod = dim_product.select("product_id", F.col("sku").alias("_sku"), F.col("__START_AT").alias("_ps"), F.col("__END_AT").alias("_pe"))
+    stores = current(dim_store).select("store_id", F.col("business_key").alias("_bk"))
     valid_c = (F.col("_cs") <= F.col("_t")) & (F.col("_ce").isNull() | (F.col("_ce") > F.col("_t")))
     valid_p = (F.col("_ps") <= F.col("_t")) & (F.col("_pe").isNull() | (F.col("_pe") > F.col("_t")))
     customer_at = (s.select("customer_id", "_t").distinct()
@@ -635,7 +636,7 @@ def sale_upsert_latest(spark: SparkSession, data_dir: str, runs: int = 2) -> Dat
 
 def monthly_store_sales(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Sum and count of fact rows per calendar month and store; NULL sums kept."""
-    months = broadcast_if_small(dim_date.select("date_id", "year_month_number"), SMALL_DIMENSION_ROWS)
+    months = dim_date.select("date_id", "year_month_number")
     return (fact.join(months, "date_id")
             .groupBy("year_month_number", "store_id", "store_business_key")
             .agg(exact_sum("sales_amount").alias("sales_amount"), F.count(F.lit(1)).alias("sale_rows")))

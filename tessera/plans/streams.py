@@ -15,8 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tessera.functions.dates import delivery_date, parse_calendar_date, parse_short_date
 from tessera.functions.sums import exact_sum
 from tessera.operators.asof import delivery_steps
-from tessera.operators.joins import broadcast_if_small
-from tessera.plans.star import FACT_COLUMNS, SMALL_DIMENSION_ROWS, Star, type_sales
+from tessera.plans.star import FACT_COLUMNS, Star, type_sales
 from tessera.sources.tables import stream_path
 from tessera.storage import Warehouse
 from tessera.streaming.runs import run_available, write_batch
@@ -135,15 +134,10 @@ class DeliveryDimensions:
              .withColumn("_day", parse_short_date("transaction_date"))
              .withColumn("customer_id", F.col("customer_id").cast("bigint")))
         d = F.col("delivery_date")
-        dates = broadcast_if_small(self.dates.withColumnRenamed("_from", "_df"), SMALL_DIMENSION_ROWS)
-        custs = broadcast_if_small(self.customers.select(F.col("customer_id").alias("_cid"),
-                                                         F.col("_from").alias("_cf")), SMALL_DIMENSION_ROWS)
-        prods = broadcast_if_small(self.products.select("product_id", F.col("sku").alias("_sku"),
-                                                        F.col("_from").alias("_pf"), F.col("_to").alias("_pt")),
-                                   SMALL_DIMENSION_ROWS)
-        stores = broadcast_if_small(self.stores.select("store_id", F.col("business_key").alias("_bk"),
-                                                       F.col("_from").alias("_sf"), F.col("_to").alias("_st")),
-                                    SMALL_DIMENSION_ROWS)
+        dates = self.dates.withColumnRenamed("_from", "_df")
+        custs = self.customers.select(F.col("customer_id").alias("_cid"), F.col("_from").alias("_cf"))
+        prods = self.products.select("product_id", F.col("sku").alias("_sku"), F.col("_from").alias("_pf"), F.col("_to").alias("_pt"))
+        stores = self.stores.select("store_id", F.col("business_key").alias("_bk"), F.col("_from").alias("_sf"), F.col("_to").alias("_st"))
 
         def within(start: str, end: str):
             return (F.col(start) <= d) & (F.col(end).isNull() | (d < F.col(end)))

@@ -50,6 +50,7 @@ ENTITIES = {
     "orders": Entity("src_orders", ORDERS_DDL, "raw_orders", V.stage_orders,
                      {"hub_orders": V.hub_orders, "lnk_customer_orders": V.lnk_customer_orders,
                       "sat_orders": V.sat_orders}),
+    "counter_orders": Entity("src_counter_orders", ORDERS_DDL, "raw_counter_orders", V.stage_orders),
     "lineitem": Entity("src_lineitem", LINEITEM_DDL, "raw_lineitem", V.stage_lineitem,
                        {"hub_lineitem": V.hub_lineitem, "sat_lineitem": V.sat_lineitem}),
 }

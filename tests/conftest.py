@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["customer_feed", "sale_feed", "product_feed", "store_feed", "calendar_feed", "src_customer",
-          "src_orders", "src_lineitem", "src_nation", "src_region"]
+          "src_orders", "src_lineitem", "src_nation", "src_region", "src_counter_orders", "store_recode_feed"]
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import star
@@ -27,6 +28,14 @@ def test_fail_policy_error_messages_and_written_rows(spark, small_dir):
     assert {r.source_file for r in report.filter(F.col("status") == "failed").collect()} == bad
 
 
+def test_fail_policy_raises_after_loading_what_passes(spark, small_dir):
+    job = star.Star(spark, small_dir, Warehouse.fresh(spark, "test_fail_raises"))
+    with pytest.raises(star.ExpectationsFailed, match=r"valid_store \(\d+ rows\)") as refused:
+        star.load_or_fail(job)
+    written = refused.value.report.where("status = 'written'").agg(F.sum("rows")).first()[0]
+    assert job.wh.table("bronze_sale_checked").count() == written > 0
+
+
 def test_checked_append_reports_rejected_deliveries(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     rows = star.checked_append(spark, data_dir)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.plans import vault
+from tessera.plans import vault, vault_marts
 from tessera.plans.sql import reference_sql
 from tessera.storage import Warehouse
 from tests.conftest import duckdb_rows, spark_rows
@@ -20,6 +20,7 @@ TIMED = {
     "ref_nation": (vault.ref_nation, ["load_ts"]), "mart_dim_customer": (vault.mart_dim_customer, ["c_effective_ts"]),
     "vault_new_keys": (vault.vault_new_keys, ["load_ts"]), "vault_changed_rows": (vault.vault_changed_rows, ["load_ts"]),
     "vault_orders_current": (vault.vault_orders_current, ["o_effective_ts"]),
+    "vault_link_safe_keys": (vault_marts.vault_link_safe_keys, ["load_ts"]),
 }
 
 
