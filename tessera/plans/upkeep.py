@@ -2,10 +2,10 @@
 
 The order-line table goes through four versions:
 
-1. insert: the distinct load-batch-1 rows of ``src_lineitem``;
+1. insert: the load-batch-1 rows of ``src_lineitem``, one for each line;
 2. update: ``l_discount = 0.00`` where ``l_shipmode = 'MAIL'``;
 3. delete: rows with ``l_returnflag = 'R' AND l_shipmode = 'AIR'``;
-4. merge: matched lines take ``l_linestatus`` from the distinct batch-2 rows.
+4. merge: matched lines take ``l_linestatus`` from the batch-2 rows.
 
 Each version is written as a snapshot, and the rows it changed are appended
 to a history table partitioned by version, from which any earlier version can
@@ -25,6 +25,7 @@ from tessera.operators import dml
 from tessera.operators.history import as_of, change_rows, changed_keys, diff_snapshots, summarize_history
 from tessera.operators.layout import bloom_write, zorder_write
 from tessera.operators.profile import approx_column_stats, text_column_stats
+from tessera.operators.rows import pick_greatest
 from tessera.plans.star import FACT_COLUMNS, Star, delivery_runs
 from tessera.sources.tables import LINEITEM_DDL, conform, read_table
 from tessera.storage import Warehouse
@@ -40,7 +41,6 @@ class VersionedTable:
         self.wh, self.name, self.keys = wh, name, keys
         self.version = 0
         self.operations: dict[int, str] = {}
-        self.failures: list[str] = []
         self.schema = None
 
     def snapshot(self, version: int | None = None) -> DataFrame:
@@ -55,17 +55,17 @@ class VersionedTable:
         """Write ``rows`` as the next version and append its change rows to the history.
 
         History is kept per key, so the key must be unique in every version;
-        a version that repeats a key is refused before anything is written.
+        one that repeats a key stays unpublished.
         """
-        repeated = rows.groupBy(*self.keys).count().filter(F.col("count") > 1).limit(1).collect()
-        if repeated:
-            raise ValueError(f"{self.name} needs a unique key for its history; "
-                             f"{repeated[0].asDict()} in version {self.version + 1} ({operation})")
         before = self.snapshot() if self.version else None
         v = self.version + 1
         self.schema = self.schema or rows.schema
         self.wh.save_partition(rows, self.name, "version", v)
         after = self.snapshot(v)
+        repeated = after.groupBy(*self.keys).count().filter(F.col("count") > 1).limit(1).collect()
+        if repeated:
+            raise ValueError(f"{self.name} needs a unique key for its history; "
+                             f"{repeated[0].asDict()} in version {v} ({operation})")
         if before is None:
             changes = diff_snapshots(None, after, self.keys, v)
         else:
@@ -83,18 +83,13 @@ def _lineitem(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lineitem_batch(spark: SparkSession, data_dir: str, batch: int) -> DataFrame:
-    """Distinct rows of one load batch, without the batch number."""
-    return _lineitem(spark, data_dir).filter(F.col("load_batch") == batch).drop("load_batch").distinct()
-
+    """One row for each order line of a load batch: the greatest, where rows of a line differ."""
+    rows = _lineitem(spark, data_dir).filter(F.col("load_batch") == batch).drop("load_batch")
+    return pick_greatest(rows, LINE_KEYS, [])
 
-def lineitem_versions(spark: SparkSession, data_dir: str, name: str, upto: int = 4,
-                      strict: bool = True) -> VersionedTable:
-    """Build versions 1..``upto`` of the order-line table.
 
-    An ambiguous merge (two source rows for one stored line) raises; with
-    ``strict=False`` it instead creates no version, as a failed statement
-    leaves a table unchanged, and the failure is kept in ``failures``.
-    """
+def lineitem_versions(spark: SparkSession, data_dir: str, name: str, upto: int = 4) -> VersionedTable:
+    """Build versions 1..``upto`` of the order-line table."""
     table = VersionedTable(Warehouse.fresh(spark, name), "lineitem", LINE_KEYS)
     v = table.commit(lineitem_batch(spark, data_dir, 1), "insert")
     if upto >= 2:
@@ -104,13 +99,7 @@ def lineitem_versions(spark: SparkSession, data_dir: str, name: str, upto: int =
         v = table.commit(dml.delete(v, (F.col("l_returnflag") == "R") & (F.col("l_shipmode") == "AIR")),
                          "delete")
     if upto >= 4:
-        try:
-            v = table.commit(dml.merge(v, lineitem_batch(spark, data_dir, 2), LINE_KEYS, ["l_linestatus"]),
-                             "merge")
-        except dml.MergeConflictError as error:
-            if strict:
-                raise
-            table.failures.append(f"version 4 (merge) not created: {error}")
+        table.commit(dml.merge(v, lineitem_batch(spark, data_dir, 2), LINE_KEYS, ["l_linestatus"], check_unique=False), "merge")
     return table
 
 
@@ -133,13 +122,13 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Version 3 upserted with batch 2: matched lines take the new status, missing lines are inserted."""
     table = lineitem_versions(spark, data_dir, "merge_upsert", 3)
     merged = dml.merge(table.snapshot(3), lineitem_batch(spark, data_dir, 2), LINE_KEYS,
-                       ["l_linestatus"], insert=True)
+                       ["l_linestatus"], insert=True, check_unique=False)
     return table.commit(merged, "merge")
 
 
 def history_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change rows of versions 1 to 4 of the order-line table."""
-    table = lineitem_versions(spark, data_dir, "history_record", 4, strict=False)
+    table = lineitem_versions(spark, data_dir, "history_record")
     h = table.history()
     return h.select(F.col("version").cast("int").alias("version"), "operation",
                     *[c for c in h.columns if c not in ("version", "operation")])
@@ -147,7 +136,7 @@ def history_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_as_of(spark: SparkSession, data_dir: str, version: int = 2) -> DataFrame:
     """The order-line table as it was at an earlier version, read from the history."""
-    table = lineitem_versions(spark, data_dir, "history_as_of", 4, strict=False)
+    table = lineitem_versions(spark, data_dir, "history_as_of")
     h = table.history()
     return as_of(h.select("version", "operation", *[c for c in h.columns if c not in ("version", "operation")]),
                  LINE_KEYS, version)
@@ -155,7 +144,7 @@ def history_as_of(spark: SparkSession, data_dir: str, version: int = 2) -> DataF
 
 def history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows inserted, updated and deleted per version."""
-    table = lineitem_versions(spark, data_dir, "history_summary", 4, strict=False)
+    table = lineitem_versions(spark, data_dir, "history_summary")
     return summarize_history(table.history(), table.operations)
 
 
@@ -165,7 +154,7 @@ def merge_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     h = table.history()
     v1 = as_of(h.select("version", "operation", *[c for c in h.columns if c not in ("version", "operation")]),
                LINE_KEYS, 1)
-    return table.commit(dml.merge(table.snapshot(), v1, LINE_KEYS, ["l_discount"]), "merge")
+    return table.commit(dml.merge(table.snapshot(), v1, LINE_KEYS, ["l_discount"], check_unique=False), "merge")
 
 
 # ---------------------------------------------------------------- identity keys and typed inserts
