@@ -23,13 +23,19 @@ from tessera.llm.toxicity import TOXIC_FROM, find_passages, fit_toxicity, labell
 
 #: A random vector's cosine with a prototype stays below this nearly always.
 NO_LANGUAGE_BELOW = 2.5 / math.sqrt(WIDTH)
+#: With fewer different trigrams a text in a known language can be as far from its prototype as random letters are.
+JUDGED_FROM_TRIGRAMS = 30
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are no closer to any learned language than random letters are."""
+    """Drop documents that are no closer to any learned language than random letters are.
+
+    Documents with letters that are too short to tell stay.
+    """
     profiles = fit_profiles(labelled_sample(docs.where(~is_held_out("doc_id") & F.col("lang").isNotNull())))
     found = identify_language(docs, profiles)
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= NO_LANGUAGE_BELOW)).select(docs.columns)
+    least = F.when(F.col("lang_trigrams") >= JUDGED_FROM_TRIGRAMS, NO_LANGUAGE_BELOW).otherwise(0.0)
+    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= least)).select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -51,8 +51,8 @@ def _letter_vectors() -> np.ndarray:
     return np.random.default_rng(2009).choice(np.array([-1, 1], dtype=np.int8), (SYMBOLS, WIDTH))
 
 
-def text_vectors(texts: list[str]) -> np.ndarray:
-    """The bundled trigram vectors of the texts; zeros for a text without a letter."""
+def text_vectors(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The bundled trigram vectors of the texts, zeros for a text without a letter, and their numbers of different trigrams."""
     points, owner = code_points(texts)
     symbol = _symbols()[points]
     middle = symbol[1:-1] > 0
@@ -68,14 +68,15 @@ def text_vectors(texts: list[str]) -> np.ndarray:
     column[distinct] = np.arange(len(distinct))
     column = column[grams]
     first, second, third = (np.roll(_letter_vectors(), places, axis=1) for places in (2, 1, 0))
-    vectors = np.zeros((len(texts), WIDTH), dtype=np.float32)
+    vectors, different = np.zeros((len(texts), WIDTH), dtype=np.float32), np.zeros(len(texts), dtype=np.int64)
     for start in range(0, len(distinct), TILE):
         tile = distinct[start:start + TILE]
         inside = (column >= start) & (column < start + TILE) if len(distinct) > TILE else slice(None)
-        counts = np.bincount(owner[inside] * len(tile) + column[inside] - start, minlength=len(texts) * len(tile))
+        counts = np.bincount(owner[inside] * len(tile) + column[inside] - start, minlength=len(texts) * len(tile)).reshape(len(texts), len(tile))
         bound = first[tile // SYMBOLS ** 2] * second[tile // SYMBOLS % SYMBOLS] * third[tile % SYMBOLS]
-        vectors += counts.reshape(len(texts), len(tile)).astype(np.float32) @ bound.astype(np.float32)
-    return vectors
+        vectors += counts.astype(np.float32) @ bound.astype(np.float32)
+        different += np.count_nonzero(counts, axis=1)
+    return vectors, different
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -99,7 +100,7 @@ def fit_profiles(labelled: DataFrame) -> Profiles:
         for batch in batches:
             texts, langs = batch.column("text").to_pylist(), np.array(batch.column("lang").to_pylist(), dtype=object)
             for part in slices([len(t) for t in texts]):
-                vectors = np.rint(_unit(text_vectors(texts[part])) / UNIT).astype(np.int64)
+                vectors = np.rint(_unit(text_vectors(texts[part])[0]) / UNIT).astype(np.int64)
                 for lang in set(langs[part]):
                     sums[lang] = sums.get(lang, 0) + vectors[langs[part] == lang].sum(axis=0)
         for lang, total in sums.items():
@@ -115,27 +116,28 @@ def fit_profiles(labelled: DataFrame) -> Profiles:
 
 
 def identify_language(docs: DataFrame, profiles: Profiles) -> DataFrame:
-    """Add ``lang_pred`` and ``lang_score`` (the cosine, 0 at least) to each row by its whole ``text``.
+    """Add ``lang_pred``, ``lang_score`` (the cosine, 0 at least) and ``lang_trigrams`` to each row by its whole ``text``.
 
-    A null text, one without a letter, and any text when there are no prototypes
-    get ``und`` and 0.  Ties go to the first language by name.  Columns of these
-    two names are replaced.
+    ``lang_trigrams`` is how many different trigrams the score rests on.  A null
+    text, one without a letter, and any text when there are no prototypes get
+    ``und`` and zeros.  Ties go to the first language by name.  Columns of
+    these three names are replaced.
     """
 
-    @F.arrow_udf("struct<lang:string,score:double>")
+    @F.arrow_udf("struct<lang:string,score:double,trigrams:long>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = np.array([*profiles.languages, UNDETERMINED], dtype=object)
         for texts in text_slices(batches):
-            best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
+            best, score, different = np.full(len(texts), len(names) - 1), np.zeros(len(texts)), np.zeros(len(texts), np.int64)
             if profiles.languages:
-                vectors = text_vectors(texts)
+                vectors, different = text_vectors(texts)
                 cosines = _unit(vectors) @ profiles.prototypes.T
                 known = vectors.any(axis=1)
                 best[known], score[known] = cosines.argmax(axis=1)[known], cosines.max(axis=1).clip(0, 1)[known]
-            yield pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score)], ["lang", "score"])
+            yield pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score), pa.array(different)], ["lang", "score", "trigrams"])
 
     return (docs.withColumn("lang_pred", predict("text"))
-            .withColumns({"lang_score": F.col("lang_pred.score"), "lang_pred": F.col("lang_pred.lang")}))
+            .withColumns({"lang_score": F.col("lang_pred.score"), "lang_trigrams": F.col("lang_pred.trigrams"), "lang_pred": F.col("lang_pred.lang")}))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
