@@ -38,6 +38,8 @@ GAP = 0.05
 #: A text scores 0.7 if its best passage is this likely in a clean text.
 SIGNIFICANCE = 0.002
 TOXIC_FROM = 0.7
+#: Labelled texts count as copies if their least word triples agree in so many independent orders.
+SKETCHES = 6
 #: Words of this many buckets tell quickly which tokens need a look-up.
 BUCKETS = 1 << 20
 
@@ -220,19 +222,24 @@ def _extreme_values(best: np.ndarray, words: np.ndarray) -> tuple[float, float]:
 
 @F.arrow_udf(LongType())
 def _sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """The least key of all word triples; copies and most near copies of a text share it."""
+    """One key for a text's least word triples in SKETCHES independent orders.
+
+    Texts that have all but few triples in common may share it; a common phrase is not enough.
+    """
     for texts in text_slices(batches):
-        least = np.zeros(len(texts), np.uint64)
+        sketch = np.zeros(len(texts), np.uint64)
         owner, _, _, words, _ = _tokens(texts)
-        padded = np.concatenate([words, np.zeros(2, np.uint64)])
-        with np.errstate(over="ignore"):
-            triples = mix(padded[:-2] + np.uint64(3) * padded[1:-1] + np.uint64(5) * padded[2:])
-        inside = np.concatenate([owner[2:] == owner[:-2], [False, False]])[:len(owner)]
-        triples[~inside] |= np.uint64(1 << 63)  # of a text's last two words, which only count in texts so short
+        padded, text = np.concatenate([words, np.zeros(2, np.uint64)]), np.concatenate([owner, [-1, -1]])
+        second, third = (np.where(text[k:k + len(owner)] == owner, padded[k:k + len(owner)], np.uint64(0)) for k in (1, 2))
+        inside = text[2:] == owner
         present, first = np.unique(owner, return_index=True)
-        if len(present):
-            least[present] = np.minimum.reduceat(triples, first)
-        yield pa.array(least.view(np.int64))
+        with np.errstate(over="ignore"):
+            triples = words + np.uint64(3) * second + np.uint64(5) * third
+            for turn in range(SKETCHES if len(present) else 0):
+                keys = mix(mix(triples) + np.uint64(turn)) >> np.uint64(1)
+                keys[~inside] |= np.uint64(1 << 63)  # of a text's last two words, which only count in texts so short
+                sketch[present] = mix(sketch[present] + np.minimum.reduceat(keys, first))
+        yield pa.array(sketch.view(np.int64))
 
 
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
