@@ -20,7 +20,7 @@ from tessera.llm.documents import scratch, table
 
 #: Host and path beginnings with their verdicts; the longest that fits wins.
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
-LINK = r"""(?i)href\s*=\s*["']?\s*https?://([^/?#"'\s>]+)"""
+LINK = r"""(?i)href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 DAMPING, STEPS = 0.85, 8
 #: A host is blocked if its distrust is more than this many times its trust.
 DISTRUST_FROM = 1.0

@@ -64,6 +64,12 @@ def test_url_rules_and_trust(spark):
     assert url_trust.filter_urls(pages.limit(0)).count() == 0
 
 
+def test_links_without_a_scheme_carry_distrust(spark):
+    pages = spark.createDataFrame([(1, "http://x.com/de/1", ""), (2, "http://bad.net/", '<a href="//X.com/a">x</a>'), (3, "http://own.net/", '<a href="/x.com/a">x</a>')],
+                                  "page_id long, url string, html string")
+    assert {r.page_id: r.verdict for r in url_trust.filter_urls(pages).collect()} == {1: "block", 2: "block", 3: "allow"}
+
+
 def test_revisits(spark):
     at = lambda minute: dt.datetime(2024, 1, 1, 0, minute)
     rows = [(1, "http://a.org/x?b=2&a=1", at(1), 200, {"ETag": '"1"', "Content-Length": "3", "Age": "5"}, "one"),
