@@ -17,8 +17,10 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tessera.llm.documents import scratch
 
@@ -28,8 +30,10 @@ SHARD_TURNS = 200_000
 KEY = 16
 WORD = r"[^\x20\x09-\x0D]+"
 
-NODES = """shard int, is_open boolean, on_first boolean, on_last boolean, key binary, parent_key binary, conv_id long, depth long,
-parent_conv_id long, n_convs long, n_children long, n_leaves long, saved_tokens long, words long, ends string"""
+NODES = pa.schema({
+    "shard": pa.int32(), "is_open": pa.bool_(), "on_first": pa.bool_(), "on_last": pa.bool_(), "key": pa.binary(), "parent_key": pa.binary(),
+    "conv_id": pa.int64(), "depth": pa.int64(), "parent_conv_id": pa.int64(), "n_convs": pa.int64(), "n_children": pa.int64(),
+    "n_leaves": pa.int64(), "saved_tokens": pa.int64(), "words": pa.int64(), "ends": pa.string()})
 
 
 class SearchTree:
@@ -90,6 +94,7 @@ def _middles(size: int) -> Iterator[int]:
 
 def _shard_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The nodes of one shard's conversations, which come sorted by path and id."""
+    shard = TaskContext.get().partitionId()
     rows = [row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("path", "conv_id", "words")))]
     if not rows:
         return
@@ -125,14 +130,14 @@ def _shard_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = range(start, min(size, start + 10_000))
         parent = [tree.parent[i] if i else None for i in part]
         yield pa.RecordBatch.from_pydict({
-            "is_open": [i in keys for i in part], "on_first": [i in on_first for i in part], "on_last": [i in on_last for i in part],
+            "shard": [shard] * len(part), "is_open": [i in keys for i in part], "on_first": [i in on_first for i in part], "on_last": [i in on_last for i in part],
             "key": [keys.get(i) for i in part], "parent_key": [keys.get(p) for p in parent],
             "conv_id": [tree.least[i] for i in part], "depth": [tree.depth[i] for i in part],
             "parent_conv_id": [None if p is None or p in keys else tree.least[p] for p in parent],
             "n_convs": [tree.count[i] for i in part], "n_children": [children[i] for i in part], "n_leaves": [leaves[i] for i in part],
             "saved_tokens": [saved[i] for i in part], "words": [tree.words[i] for i in part],
             "ends": [members.get(i) if i in keys else hashlib.sha256(members.get(i, "").encode()).hexdigest() for i in part],
-        })
+        }, NODES)
 
 
 def _end_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,7 +154,7 @@ def _end_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             digest.update(ends.encode())
         yield pa.RecordBatch.from_pydict({"key": pa.array([k for k, _ in done], pa.binary()), "ends": pa.array([d for _, d in done], pa.string())})
     if key:
-        yield pa.RecordBatch.from_pydict({"key": [key], "ends": [digest.hexdigest()]})
+        yield pa.RecordBatch.from_pydict({"key": pa.array([key], pa.binary()), "ends": pa.array([digest.hexdigest()], pa.string())})
 
 
 def _merged(boundary: DataFrame) -> DataFrame:
@@ -206,13 +211,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     shards = max(1, -(-(paths.agg(F.sum(F.size("words") + 1)).first()[0] or 0) // SHARD_TURNS))
     dealt = paths.repartitionByRange(shards, "path", "conv_id").sortWithinPartitions("path", "conv_id")
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-        shard = TaskContext.get().partitionId()
-        for nodes in _shard_nodes(batches):
-            yield nodes.add_column(0, "shard", pa.array([shard] * len(nodes), pa.int32()))
-
-    nodes = store.save(dealt.mapInArrow(build, NODES), "nodes")
+    nodes = store.save(dealt.mapInArrow(_shard_nodes, from_arrow_schema(NODES)), "nodes")
     boundary = nodes.where("is_open")
     merged = store.save(_merged(boundary), "boundary")
     columns = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", F.col("ends").alias("ends_sha256")]

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.documents import table
-from tessera.llm.text_arrays import CODE_POINTS, SpanKeys, mix, text_slices
+from tessera.llm.text_arrays import CODE_POINTS, SpanKeys, mix, slices, text_slices
 
 #: Stands for a space in pieces.
 SPACE = "▁"
@@ -284,7 +284,7 @@ def piece_ids(text: str, path: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = _tokenizer(path)
-        for texts in text_slices(batches, most_items=4096, most_size=1_000_000):
+        for texts in text_slices(batches, most_items=4096, most_size=500_000):
             ids, counts = tokenizer.encode(texts)
             offsets = np.concatenate([[0], np.cumsum(counts + 1)]).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.insert(ids, np.cumsum(counts), tokenizer.end_id).astype(np.int32)))
@@ -298,7 +298,9 @@ def piece_text(ids: str, path: str) -> Column:
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array(_tokenizer(path).decode(batch.flatten().to_numpy(), batch.value_lengths().fill_null(0).to_numpy()), pa.binary())
+            for part in slices(batch.value_lengths().fill_null(0).to_pylist(), most_items=4096, most_size=200_000):
+                own = batch.slice(part.start, part.stop - part.start)
+                yield pa.array(_tokenizer(path).decode(own.flatten().to_numpy(), own.value_lengths().fill_null(0).to_numpy()), pa.binary())
 
     return decode(ids)
 

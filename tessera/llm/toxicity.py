@@ -30,9 +30,13 @@ STEMS = (4, 5, 6)
 #: Documents that a prior counts for.
 PRIOR_WEIGHT = 2.0
 #: Standard deviations by which an uncertain share of toxic documents is lowered.
-CAUTION = 1.5
+CAUTION = 3.0
 #: Least number of documents that a word or stem must occur in to be scored by itself.
 LEAST_DOCUMENTS = 2
+#: Weight of a text that has no copies; whole numbers add up to the same in any order.
+ONE = 1_000_000
+#: Orders in which the least word triples of two texts must agree for them to count as copies.
+SKETCHES = 3
 #: What a word without a score of its own costs a passage.
 GAP = 0.05
 #: A text scores 0.7 if its best passage is this likely in a clean text.
@@ -60,14 +64,14 @@ def _tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
 
 
 def _count_features(labelled: DataFrame) -> DataFrame:
-    """For each word and stem: its parent in the chain of priors and its toxic and clean documents."""
+    """For each word and stem: its parent in the chain of priors and the weights of its toxic and clean documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        labels = []
-        texts_of = lambda: (labels.extend(b.column("toxic").to_pylist()) or b.column("text") for b in batches)
+        known = []
+        texts_of = lambda: (known.extend(zip(b.column("toxic").to_pylist(), b.column("weight").to_pylist())) or b.column("text") for b in batches)
         for texts in text_slices(texts_of()):
-            toxic = np.array(labels[:len(texts)], dtype=np.int64)
-            del labels[:len(texts)]
+            toxic, weight = np.array(known[:len(texts)], dtype=np.int64).T
+            del known[:len(texts)]
             owner, _, _, _, (word, *stems) = _tokens(texts)
             owner = owner.astype(np.uint64)  # as the keys: other types would meet as floats
             parent, found = np.zeros(len(word), np.uint64), []
@@ -81,16 +85,15 @@ def _count_features(labelled: DataFrame) -> DataFrame:
             key, parent, owner = key[order], parent[order], owner[order]
             new = np.ones(len(key), dtype=bool)
             new[1:] = (key[1:] != key[:-1]) | (owner[1:] != owner[:-1])
-            key, parent, hit = key[new], parent[new], toxic[owner[new].astype(np.int64)]
+            key, parent, owner = key[new], parent[new], owner[new].astype(np.int64)
             at = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.zeros(0, int)
-            hits = np.add.reduceat(hit, at) if len(key) else hit
+            total, hits = (np.add.reduceat(w[owner], at) if len(key) else w[:0] for w in (weight, weight * toxic))
             yield pa.RecordBatch.from_pydict({
-                "feature": key[at].view(np.int64), "parent": parent[at].view(np.int64), "toxic": hits,
-                "clean": np.diff(np.append(at, len(key))) - hits})
+                "feature": key[at].view(np.int64), "parent": parent[at].view(np.int64), "toxic": hits, "clean": total - hits})
 
-    return (labelled.select("text", "toxic").mapInArrow(count, "feature long, parent long, toxic long, clean long")
+    return (labelled.select("text", "toxic", "weight").mapInArrow(count, "feature long, parent long, toxic long, clean long")
             .groupBy("feature").agg(F.min("parent").alias("parent"), F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-            .where(F.col("toxic") + F.col("clean") >= LEAST_DOCUMENTS))
+            .where(F.col("toxic") + F.col("clean") >= LEAST_DOCUMENTS * ONE))
 
 
 @dataclass(frozen=True)
@@ -123,11 +126,11 @@ class ToxicityModel:
 def _log_odds(labelled: DataFrame) -> ToxicityModel:
     counts = _count_features(labelled).toArrow()
     key, parent = (counts.column(c).to_numpy().view(np.uint64) for c in ("feature", "parent"))
-    toxic, clean = (counts.column(c).to_numpy().astype(float) for c in ("toxic", "clean"))
+    toxic, clean = (counts.column(c).to_numpy() / ONE for c in ("toxic", "clean"))
     order = np.argsort(key)
     key, parent, toxic, clean = key[order], parent[order], toxic[order], clean[order]
-    (n_toxic, n_all), = labelled.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).collect()
-    base = (n_toxic + 0.5) / (n_all + 1)
+    n_toxic, n_all = (n or 0 for n in labelled.agg(F.sum(F.col("toxic") * F.col("weight")), F.sum("weight")).first())
+    base = (n_toxic / ONE + 0.5) / (n_all / ONE + 1)
     at = np.searchsorted(key, parent).clip(0, max(0, len(key) - 1))
     has_parent = key[at] == parent if len(key) else np.zeros(0, bool)
     share = np.full(len(key), base)
@@ -139,7 +142,7 @@ def _log_odds(labelled: DataFrame) -> ToxicityModel:
     share = np.maximum(share - CAUTION * spread, base * math.exp(-GAP))
     scores = np.log(share / (1 - share)) - math.log(base / (1 - base)) - GAP
     # Where neither a part nor anything it begins or is begun by speaks for toxicity, the usual gap will do.
-    useful = scores > 1
+    useful = scores > 0
     for _ in STEMS:
         useful |= has_parent & useful[at] if len(key) else useful
     gate = np.zeros(BUCKETS, dtype=bool)
@@ -147,7 +150,7 @@ def _log_odds(labelled: DataFrame) -> ToxicityModel:
     for _ in range(len(STEMS)):
         root = np.where(has_parent[root], at[root], root)
     gate[(key[root[useful]] % np.uint64(BUCKETS)).astype(np.int64)] = True
-    return ToxicityModel(key[useful], np.minimum(scores[useful], np.where(scores[useful] > 1, np.inf, -GAP)), gate)
+    return ToxicityModel(key[useful], np.where(scores[useful] > 0, scores[useful], -GAP), gate)
 
 
 def passages(scores: np.ndarray) -> list[tuple[float, int, int]]:
@@ -220,31 +223,35 @@ def _extreme_values(best: np.ndarray, words: np.ndarray) -> tuple[float, float]:
 
 @F.arrow_udf(LongType())
 def _sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """The least key of all word triples; copies and most near copies of a text share it."""
+    """One key from the least word triples in several orders; copies and most near copies of a text share it."""
     for texts in text_slices(batches):
-        least = np.zeros(len(texts), np.uint64)
+        sketch = np.zeros(len(texts), np.uint64)
         owner, _, _, words, _ = _tokens(texts)
         padded = np.concatenate([words, np.zeros(2, np.uint64)])
         with np.errstate(over="ignore"):
             triples = mix(padded[:-2] + np.uint64(3) * padded[1:-1] + np.uint64(5) * padded[2:])
         inside = np.concatenate([owner[2:] == owner[:-2], [False, False]])[:len(owner)]
-        triples[~inside] |= np.uint64(1 << 63)  # of a text's last two words, which only count in texts so short
         present, first = np.unique(owner, return_index=True)
-        if len(present):
-            least[present] = np.minimum.reduceat(triples, first)
-        yield pa.array(least.view(np.int64))
+        for turn in range(SKETCHES if len(present) else 0):
+            order = mix(triples + np.uint64(turn)) >> np.uint64(1)
+            order[~inside] |= np.uint64(1 << 63)  # of a text's last two words, which only count in texts so short
+            sketch[present] = mix(sketch[present] ^ np.minimum.reduceat(order, first))
+        yield pa.array(sketch.view(np.int64))
 
 
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Learn from rows of ``doc_id``, ``text`` and ``toxic`` (0 or 1); rows with a null label teach nothing.
 
-    Of copies one teaches, or all words of a text that was copied often would
-    seem as toxic as its worst.  Chance scores come from clean documents of one
-    half, scored by what the other half teaches.
+    Copies share the weight of one text, or all words of a text that was copied
+    often would seem as toxic as its worst.  Chance scores come from clean documents
+    of one half, scored by what the other half teaches.  The driver holds 32 bytes
+    for each word or stem that ``LEAST_DOCUMENTS`` have, so the labelled texts should
+    be a bounded sample.
     """
-    labelled = (labelled.where(F.col("toxic").isNotNull()).withColumn("sketch", _sketch("text"))
-                .groupBy("sketch").agg(F.min_by(F.struct("doc_id", "text", "toxic"), "doc_id").alias("one")).select("one.*"))
-    labelled = scratch(labelled.sparkSession, "toxicity").save(labelled, "labelled")
+    store = scratch(labelled.sparkSession, "toxicity")
+    labelled = store.save(labelled.where(F.col("toxic").isNotNull()).select("doc_id", "text", "toxic", _sketch("text").alias("sketch")), "labelled")
+    alike = labelled.groupBy("sketch").agg(F.greatest(F.lit(1), F.lit(ONE) / F.count("*")).cast("long").alias("weight"))
+    labelled = labelled.join(F.broadcast(alike), "sketch")  # a row for each labelled text at most
     half = F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2)) == 0
     clean = find_passages(labelled.where(~half & (F.col("toxic") == 0)), _log_odds(labelled.where(half)))
     seen = clean.select("toxicity.best", "toxicity.words").toArrow()  # two numbers for each row of a bounded sample
@@ -256,7 +263,8 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
 def labelled_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """A bounded sample of the documents with a toxicity label that aren't held out."""
     labels = table(spark, data_dir, "labels").where(~is_held_out("doc_id") & F.col("toxic").isNotNull())
-    return docs.select("doc_id", "text").join(labelled_sample(labels).select("doc_id", "toxic"), "doc_id")
+    sample = F.broadcast(labelled_sample(labels).select("doc_id", "toxic"))  # about TRAINING_ROWS at most, without texts
+    return docs.select("doc_id", "text").join(sample, "doc_id")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
