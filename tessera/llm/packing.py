@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.documents import table
+from tessera.llm.documents import scratch, table
 from tessera.llm.word_tokens import document_tokens
 
 #: Pieces packed together; one sequence of each such group may stay partly empty.
@@ -91,17 +91,19 @@ def assign_sequences(pieces: DataFrame, groups: int, tokens: int = 2048, documen
     return spread.drop("sequence_id", "offset").groupBy("pack_group").applyInArrow(pack, schema).drop("pack_group")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int = 0) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int = 0, documents: int | None = None,
+                   attention: int | None = None) -> DataFrame:
     """Tokenize ``text`` and pack every document: a row for each piece with its place.
 
     Each document's ids end with ``end_id``, so a null or empty text is one token.
-    Only documents of more than ``size`` tokens are cut.
+    Only documents of more than ``size`` tokens are cut.  ``documents`` and ``attention``
+    limit a sequence's pieces and the sum of their squared lengths.
     """
-    groups = max(1, -(-docs.count() // GROUP_PIECES))
     tokens = docs.select("doc_id", document_tokens("text", tokenizer, end_id).alias("ids"))
     pieces = cut(tokens, size).select("doc_id", "piece", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
                                       F.crc32("ids").alias("ids_crc32"))
-    return assign_sequences(pieces, groups, tokens=size)
+    pieces = scratch(docs.sparkSession, "packing").save(pieces, "pieces")  # numbers only, counted and then packed
+    return assign_sequences(pieces, max(1, -(-pieces.count() // GROUP_PIECES)), size, documents, attention)
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

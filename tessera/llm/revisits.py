@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Captures of one page that are ordered by one task, if they are spread evenly over time.
-SLICE = 50_000
+#: Captures from which a page's are ordered in slices of like size, and how many slices.
+HOT_PAGE, SLICES = 50_000, 256
 #: Query parameters that don't change what is shown.
 TRACKING = r"^(utm_[a-z]+|fbclid|gclid|ref)(=|$)"
 #: Headers that describe one transfer or the stored body, which a 304 response must not change.
@@ -58,22 +58,29 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     * ``missing``: there is no earlier full response, or the url or time is null.
 
     The last three keep status 304 and no body.  Of responses at the same instant
-    the greatest ``record_id`` counts.
+    the greatest ``record_id`` counts, and if these are equal too, that of the
+    greatest hash.  Every row in gives one out, so repeated captures stay repeated.
+    No captures give none.  Other columns are left out.
     """
     rows = captures.select("record_id", canonical_url(F.col("url")).alias("page"), "time", "status", _headers(F.col("headers")).alias("headers"), "body")
     placed = rows.where("page IS NOT NULL AND time IS NOT NULL AND status IN (200, 304)").select(
         "page", "record_id", "status", F.unix_micros("time").alias("at"))
-    spans = placed.groupBy("page").agg(F.min("at").alias("low"), F.max("at").alias("high"), F.ceil(F.count("*") / SLICE).alias("slices"))
-    placed = placed.join(spans, "page").withColumn(
-        "slice", F.floor((F.col("at") - F.col("low")) / (F.col("high") - F.col("low") + 1) * F.col("slices")))
+    borders = placed.groupBy("page").agg(F.count("*").alias("captures"), F.percentile_approx(
+        "at", [i / SLICES for i in range(1, SLICES)]).alias("borders")).where(F.col("captures") > HOT_PAGE).select("page", "borders")
+    placed = placed.join(borders, "page", "left").withColumn(
+        "slice", F.coalesce(F.size(F.filter("borders", lambda b: b < F.col("at"))), F.lit(0))).drop("borders")
     full = F.when(F.col("status") == 200, F.struct("at", "record_id"))
     earlier = Window.partitionBy("page", "slice").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     before = placed.groupBy("page", "slice").agg(F.max(full).alias("latest")).select("page", "slice", F.max("latest").over(
         Window.partitionBy("page").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)).alias("before"))
     referred = (placed.withColumn("within", F.max(full).over(earlier)).where("status = 304").join(before, ["page", "slice"])
-                .select("record_id", F.coalesce("within.record_id", "before.record_id").alias("response_id")))
-    stored = rows.where("status = 200").select(F.col("record_id").alias("response_id"), F.col("headers").alias("stored_headers"), F.col("body").alias("stored_body"))
-    revisits = rows.where("status = 304").drop("body").join(referred, "record_id", "left").join(stored, "response_id", "left")
+                .select("page", "record_id", "at", F.coalesce("within", "before").alias("response")).distinct()
+                .select("page", "record_id", "at", F.col("response.record_id").alias("response_id"), F.col("response.at").alias("response_at")))
+    stored = (rows.where("status = 200").groupBy("page", F.col("record_id").alias("response_id"), F.unix_micros("time").alias("response_at"))
+              .agg(F.max_by(F.struct("headers", "body"), F.xxhash64("body", F.map_entries("headers"))).alias("stored"))
+              .select("page", "response_id", "response_at", F.col("stored.headers").alias("stored_headers"), F.col("stored.body").alias("stored_body")))
+    revisits = (rows.where("status = 304").drop("body").withColumn("at", F.unix_micros("time")).join(referred, ["page", "record_id", "at"], "left")
+                .join(stored, ["page", "response_id", "response_at"], "left"))
     agrees = F.coalesce(_same("etag"), _same("last-modified"))
     state = F.when(F.col("response_id").isNull(), "missing").when(agrees, "resolved").when(~agrees, "changed").otherwise("unverified")
     merged = F.map_filter("headers", lambda k, _: ~k.isin(NOT_MERGED))

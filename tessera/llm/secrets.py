@@ -7,7 +7,7 @@ change sides of the middle as often as chance does (runs), and not follow from
 the symbol before (serial correlation).  It must also be far likelier as a random
 string than as words or a number.  That likelihood ratio is an e-value: it grows
 with the string's length, and the Benjamini-Hochberg step for e-values over all
-strings tested in a text bounds the share of false finds.
+strings tested in the whole table bounds the share of false finds.
 
 Everything here is built from Spark's own functions.
 """
@@ -15,6 +15,7 @@ Everything here is built from Spark's own functions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ BASE_KINDS = {"assign": (ASSIGN, 2, 8), "access": ("AKIA[A-Z0-9]{12,}", 0, 16),
 STRING = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
 #: Share of false finds among random strings, and least chance of a random string's worst test.
 FALSE_SHARE, BATTERY_LEVEL = 0.01, 0.01
+#: E-values are counted by their logarithm in steps of a 16th; beyond the last, any number of strings lets one pass.
+STEP, LAST_STEP = 16, 16 * 64
 
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -35,6 +38,33 @@ HEX = "0123456789abcdef"
 LETTER_PERCENT = [8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.15, 0.77, 4.0, 2.4, 6.7, 7.5, 1.9, 0.095, 6.0, 6.3, 9.1, 2.8, 0.98, 2.4, 0.15, 2.0, 0.074]
 
 
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is evaluated once, however often and in whatever lambda ``body`` names it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _sums_before(numbers: Column) -> Column:
+    """For each number of an array, the sum of those before it.
+
+    Arrays grow by copying, so the numbers are summed up in blocks of about the
+    square root of their count.
+    """
+    grow = lambda sums, x: F.concat(sums, F.array(F.element_at(sums, -1) + x))
+    zero = F.array(F.lit(0))
+
+    def blocks(all_numbers: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(all_numbers))).cast("int")
+        return F.transform(F.sequence(F.lit(0), F.size(all_numbers) - 1, size),
+                           lambda i: F.aggregate(F.slice(all_numbers, i + 1, size), zero, grow))  # the last one is the block's total
+
+    def joined(sums: Column) -> Column:
+        starts = F.aggregate(sums, zero, lambda total, block: grow(total, F.element_at(block, -1)))
+        return F.flatten(F.transform(F.arrays_zip(sums.alias("sums"), starts.alias("start")), lambda b: F.coalesce(
+            F.transform(F.slice(b["sums"], 1, F.size(b["sums"]) - 1), lambda x: x + b["start"]), F.array().cast("array<int>"))))
+
+    return F.when(F.size(numbers) > 0, _with(numbers, lambda own: _with(blocks(own), joined))).otherwise(F.array().cast("array<int>"))
+
+
 def _matches(text: Column, kind: str, rank: int, pattern: str, group: int, least: int) -> Column:
     """All leftmost matches, those too short dropped, as an array of start, rank, end, kind and string.
 
@@ -42,19 +72,19 @@ def _matches(text: Column, kind: str, rank: int, pattern: str, group: int, least
     the same matches.
     """
     regex = F.lit(pattern)
-    found = F.arrays_zip(F.split(text, pattern, -1).alias("before"), F.regexp_extract_all(text, regex, F.lit(0)).alias("match"),
-                         F.regexp_extract_all(text, regex, F.lit(group)).alias("value"))
-    kinds = "array<struct<start:int,rank:int,end:int,kind:string,string:string>>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(kinds).alias("spans"))
+    found = F.struct(F.transform(F.split(text, pattern, -1), F.length).alias("before"), F.regexp_extract_all(text, regex, F.lit(0)).alias("match"),
+                     F.transform(F.regexp_extract_all(text, regex, F.lit(group)), F.length).alias("size"))
+    sizes = lambda x: F.transform(x["match"], lambda m, i: F.get(x["before"], i) + F.length(m))
 
-    def step(so_far: Column, x: Column) -> Column:
-        begin = so_far["at"] + F.length(x["before"])
-        end = begin + F.coalesce(F.length(x["match"]), F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), x["match"].alias("string"))
-        return F.struct(end.alias("at"), F.when(F.length(x["value"]) >= least, F.concat(so_far["spans"], F.array(span)))
-                        .otherwise(so_far["spans"]).alias("spans"))
+    def span(x: Column, sums: Column) -> Callable[[Column, Column], Column]:
+        def of(match: Column, i: Column) -> Column:
+            start = F.get(sums, i) + F.get(x["before"], i)
+            return F.when(F.get(x["size"], i) >= least, F.struct(
+                start.alias("start"), F.lit(rank).alias("rank"), (start + F.length(match)).alias("end"), F.lit(kind).alias("kind"), match.alias("string")))
+        return of
 
-    return F.when(text.rlike(pattern), F.aggregate(found, start, step, lambda x: x["spans"])).otherwise(F.array().cast(kinds))
+    spans = _with(found, lambda x: _with(_sums_before(sizes(x)), lambda sums: F.array_compact(F.transform(x["match"], span(x, sums)))))
+    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,string:string>>"))
 
 
 def _above(z: Column) -> Column:
@@ -108,14 +138,25 @@ def _tested(spans: Column) -> Column:
     return F.transform(counted, chances)
 
 
-def _random_strings(text: Column) -> Column:
-    """Spans of kind ``random``: strings that pass the battery and the false-discovery step."""
-    tested = _tested(_matches(text, "random", len(BASE_KINDS), STRING, 0, 20))
-    ranked = F.array_sort(F.transform(tested, lambda s: -s["log_e"]))
-    # The r-th greatest of m e-values must reach m / (r * share); all up to the last that does are found.
-    passing = F.filter(F.transform(ranked, lambda x, i: F.when(
-        -x >= F.log(F.size(ranked) / ((i + 1) * FALSE_SHARE)), -x)), lambda x: x.isNotNull())
-    return F.transform(F.filter(tested, lambda s: (s["log_e"] >= F.array_min(passing)) & (s["chance"] >= BATTERY_LEVEL / 3)), lambda s: s["span"])
+def _tested_strings(text: Column) -> Column:
+    return _tested(_matches(text, "random", len(BASE_KINDS), STRING, 0, 20))
+
+
+def least_log_e(docs: DataFrame) -> float:
+    """Log e-value from which a string of these texts counts as random.
+
+    If m strings are tested and r of them reach an e-value of m / (r * share), at
+    most that share of the r is found falsely, on average.
+    """
+    counted = docs.select(F.explode(F.transform(_tested_strings(F.coalesce("text", F.lit(""))), lambda s: F.greatest(
+        F.lit(0), F.least(F.lit(LAST_STEP), F.floor(s["log_e"] * STEP).cast("int"))))).alias("step")).groupBy("step").count()
+    steps = dict(counted.collect())  # a row for each step at most
+    total, reached, least = sum(steps.values()), 0, math.inf
+    for step in sorted(steps, reverse=True):
+        reached += steps[step]
+        if step / STEP >= math.log(total / (reached * FALSE_SHARE)):
+            least = step / STEP
+    return least
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -123,13 +164,18 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     Places are code points of the whole ``text``, ends exclusive.  Spans of
     different known kinds may overlap; random strings that overlap a known kind
-    are left out.  A null or empty text has none.  A column of this name is replaced.
+    are left out.  A null or empty text has none.  Work grows with a text's length,
+    but for comparing its random strings with its known ones.  Texts are read twice,
+    first for the threshold of random strings.  A column of this name is replaced.
     """
-    text = F.coalesce("text", F.lit(""))
+    text, least = F.coalesce("text", F.lit("")), least_log_e(docs)
     known = F.concat(*[_matches(text, kind, rank, *how) for rank, (kind, how) in enumerate(BASE_KINDS.items())])
-    return (docs.withColumn("secrets", F.struct(known.alias("known"), _random_strings(text).alias("random")))
-            .withColumn("secrets", F.array_sort(F.concat("secrets.known", F.filter("secrets.random", lambda r: ~F.exists(
-                "secrets.known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))))))
+    random = F.transform(F.filter(_tested_strings(text), lambda s: (s["log_e"] >= least) & (s["chance"] >= BATTERY_LEVEL / 3)), lambda s: s["span"])
+    # Access keys and long hexadecimal strings are known wherever they stand; the rest is compared by place.
+    inside = "|".join(pattern for kind, (pattern, _, _) in BASE_KINDS.items() if kind != "assign")
+    apart = lambda found: F.filter(random, lambda r: ~r["string"].rlike(inside) & ~F.exists(
+        found, lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
+    return docs.withColumn("secrets", _with(known, lambda found: F.array_sort(F.concat(found, apart(found)))))
 
 
 def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:

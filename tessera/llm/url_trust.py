@@ -4,7 +4,8 @@ Pages that a rule allows make their hosts trusted seeds, and blocked pages make
 theirs distrusted seeds.  Trust follows links: what a trusted host links to is
 likely good.  Distrust follows them backwards: who links to a bad host is likely
 bad.  Both are personalised PageRank.  A host and the domain right above it also
-link to each other, as they are in the same hands.
+link to each other, as they are in the same hands, unless that domain is one that
+anyone can register under.
 
 Everything here is built from Spark's own functions.
 """
@@ -12,6 +13,7 @@ Everything here is built from Spark's own functions.
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,16 @@ from tessera.llm.documents import scratch, table
 #: Host and path beginnings with their verdicts; the longest that fits wins.
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 LINK = r"""(?i)href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
-DAMPING, STEPS = 0.85, 8
+DAMPING = 0.85
+#: Ranks are final once a step changes them by less than this in total; of either kind they sum to 1 at most.
+TOLERANCE = 1e-4
+#: Steps between two written tables of ranks.
+STEPS = 8
+#: Second-level names that registries of countries sell under, and domains of hosts that rent out names.
+REGISTRY_NAMES = ["ac", "co", "com", "edu", "gob", "gov", "gouv", "ltd", "mil", "ne", "net", "nom", "or", "org", "plc", "sch"]
+SHARED_DOMAINS = ["appspot.com", "azurewebsites.net", "blogspot.com", "cloudfront.net", "fandom.com", "firebaseapp.com", "github.io", "gitlab.io",
+                  "herokuapp.com", "livejournal.com", "medium.com", "neocities.org", "netlify.app", "pages.dev", "substack.com", "tumblr.com",
+                  "vercel.app", "web.app", "weebly.com", "wixsite.com", "wordpress.com"]
 #: A host is blocked if its distrust is more than this many times its trust.
 DISTRUST_FROM = 1.0
 
@@ -50,11 +61,16 @@ def rule_for(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*found, F.lit(None).cast("string"))
 
 
-def host_trust(judged: DataFrame) -> DataFrame:
+def _is_shared(domain: Column, shared: Sequence[str]) -> Column:
+    """Whether names right under the domain belong to different owners."""
+    return domain.isin(*shared) | domain.rlike(rf"^({'|'.join(REGISTRY_NAMES)})\.[a-z]{{2}}$")
+
+
+def host_trust(judged: DataFrame, shared: Sequence[str] = SHARED_DOMAINS) -> DataFrame:
     """``host``, ``trust`` and ``distrust`` from pages with ``host``, ``verdict`` (or null) and ``html``.
 
     Both start as the hosts' shares of allowed and blocked pages and sum to 1 at
-    most over all hosts.
+    most over all hosts.  ``shared`` lists domains whose names belong to different owners.
     """
     store = scratch(judged.sparkSession, "hosts")
     pages = judged.where("host <> ''")
@@ -65,7 +81,7 @@ def host_trust(judged: DataFrame) -> DataFrame:
     links = pages.select("host", F.explode(F.regexp_extract_all("html", F.lit(LINK), F.lit(1))).alias("to")).withColumn(
         "to", F.translate("to", string.ascii_uppercase, string.ascii_lowercase))
     above = F.regexp_extract("host", r"^[^.]+\.(.+\..+)$", 1)
-    up = seeds.select("host", above.alias("to")).distinct().where("to <> ''")
+    up = seeds.select("host", above.alias("to")).distinct().where((F.col("to") != "") & ~_is_shared(F.col("to"), shared))
     edges = (links.groupBy("host", "to").agg(F.count("*").alias("weight"))
              .unionByName(up.withColumn("weight", F.lit(1).cast("long"))).unionByName(up.select(F.col("to").alias("host"), F.col("host").alias("to"), F.lit(1).cast("long").alias("weight")))
              .where("host <> to"))
@@ -75,12 +91,18 @@ def host_trust(judged: DataFrame) -> DataFrame:
     flows = store.save(flows.groupBy("host", "to", "kind").agg(F.sum("weight").alias("weight")).join(out, ["host", "kind"])
                        .select("host", "to", "kind", (F.col("weight") / F.col("out")).alias("share")), "flows")
     start = seeds.select("host", "kind", (F.col("seed") * (1 - DAMPING)).alias("rank"))
-    ranks = start
-    for _ in range(STEPS):
-        moved = ranks.join(flows, ["host", "kind"]).select(F.col("to").alias("host"), "kind", (F.col("rank") * F.col("share") * DAMPING).alias("rank"))
-        ranks = start.unionByName(moved).groupBy("host", "kind").agg(F.sum("rank").alias("rank"))
+    # What a step adds is what the one before added, moved on along the links.
+    ranks, added, turn = start.withColumn("added", F.col("rank")), 1.0, 0
+    while added >= TOLERANCE:
+        for _ in range(STEPS):
+            moved = ranks.join(flows, ["host", "kind"]).select(
+                F.col("to").alias("host"), "kind", F.lit(0.0).alias("rank"), (F.col("added") * F.col("share") * DAMPING).alias("added"))
+            ranks = (ranks.withColumn("added", F.lit(0.0)).unionByName(moved).groupBy("host", "kind")
+                     .agg((F.sum("rank") + F.sum("added")).alias("rank"), F.sum("added").alias("added")))
+        ranks, turn = store.save(ranks, f"ranks{turn}"), turn + 1
+        added = ranks.agg(F.sum("added")).first()[0] or 0.0
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(kind)
-    return store.save(ranks.groupBy("host").agg(of("trust"), of("distrust")), "ranks")
+    return ranks.groupBy("host").agg(of("trust"), of("distrust"))
 
 
 def filter_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:

@@ -6,6 +6,7 @@ All vectors, pages and captures here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import random
 import math
 
 import numpy as np
@@ -81,3 +82,59 @@ def test_revisits(spark):
     got = {r.record_id: r for r in revisits.resolve_revisits(captures).collect()}
     assert {i: r.state for i, r in got.items()} == {1: "full", 2: "resolved", 3: "full", 4: "changed", 5: "missing", 6: "unverified", 7: "missing", 8: "full"}
     assert (got[2].status, got[2].body, got[2].headers) == (200, "one", {"etag": 'W/"1"', "content-length": "3", "age": "9"})
+
+
+def test_owners_under_a_shared_domain_are_judged_apart(spark):
+    bad = '<a href="http://x.com/de/1">x</a>'
+    rows = [(1, "http://x.com/de/1", ""), (2, "http://bad.co.uk/", bad), (3, "http://good.co.uk/", ""), (4, "http://bad.github.io/", bad),
+            (5, "http://good.github.io/", ""), (6, "http://bad.net/", bad), (7, "http://shop.bad.net/", "")]
+    found = url_trust.filter_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.verdict for r in found} == {1: "block", 2: "block", 3: "allow", 4: "block", 5: "allow", 6: "block", 7: "block"}
+
+
+def test_trust_and_distrust_against_plain_page_rank(spark):
+    draw = random.Random(4)
+    hosts = [f"h{i}.net" for i in range(12)] + ["a.org", "b.com"]
+    chain = [f"c{i}.info" for i in range(20)]  # distrust travels along many links
+    links = {h: draw.choices(hosts, k=3) for h in hosts} | {a: [b] for a, b in zip(chain, chain[1:])} | {chain[-1]: ["b.com"]}
+    rows = [(i, f"http://{h}/de/x" if h == "b.com" else f"http://{h}/", " ".join(f'<a href="https://{t}/p">' for t in to)) for i, (h, to) in enumerate(links.items())]
+    found = url_trust.filter_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+
+    def ranks(edges: list[tuple[str, str]], seed: str) -> dict[str, float]:
+        edges = [(a, b) for a, b in edges if a != b]
+        rank = {h: 0.15 * (h == seed) for h in links}
+        for _ in range(300):
+            new = {h: 0.15 * (h == seed) for h in links}
+            for a, b in edges:
+                new[b] += 0.85 * rank[a] / sum(x == a for x, _ in edges)
+            rank = new
+        return rank
+
+    edges = [(a, b) for a, to in links.items() for b in to]
+    trust, distrust = ranks(edges, "a.org"), ranks([(b, a) for a, b in edges], "b.com")
+    for r in found:
+        assert abs((r.trust or 0) - trust[r.host]) < 1e-3 and abs((r.distrust or 0) - distrust[r.host]) < 1e-3
+        assert r.rule or r.verdict == ("block" if distrust[r.host] > trust[r.host] else "allow")
+
+
+def test_revisits_against_a_search_for_each(spark, monkeypatch):
+    """A hot page with captures far apart in time, and repeated captures."""
+    monkeypatch.setattr(revisits, "HOT_PAGE", 50)
+    draw = random.Random(6)
+    times = [dt.datetime(1970, 1, 2)] + [dt.datetime(2024, 1, 1, 0, draw.randrange(60), draw.randrange(60)) for _ in range(300)]
+    rows = [(i, "http://a.org/" if i % 3 else f"http://b.org/{i % 5}", t, draw.choice([200, 304]), {"ETag": str(draw.randrange(2))}, f"body {i}")
+            for i, t in enumerate(times)]
+    rows += rows[:40]  # captures that were stored twice
+    found = revisits.resolve_revisits(spark.createDataFrame(rows, "record_id long, url string, time timestamp, status int, headers map<string,string>, body string")).collect()
+
+    def expected(row):
+        record, url, time, status, headers, body = row
+        if status == 200:
+            return record, "full", None, body
+        earlier = [r for r in rows if r[1] == url and r[3] == 200 and r[2] < time]
+        if not earlier:
+            return record, "missing", None, None
+        of = max(earlier, key=lambda r: (r[2], r[0]))
+        return (record, "resolved", of[0], of[5]) if of[4] == headers else (record, "changed", of[0], None)
+
+    assert sorted(map(repr, [(r.record_id, r.state, r.response_id, r.body) for r in found])) == sorted(map(repr, map(expected, rows)))
