@@ -2,7 +2,7 @@
 
 Each stage takes the documents that the one before kept, and all but the last
 return the same columns: ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``
-and whatever else came in.  A null or empty text is in no language and goes in
+and whatever else came in, under any name and with its own values.  A null or empty text is in no language and goes in
 the first stage.  Empty tables pass through.
 """
 
@@ -23,25 +23,32 @@ from tessera.llm.toxicity import TOXIC_FROM, find_passages, fit_toxicity, labell
 
 #: A random vector's cosine with a prototype stays below this nearly always.
 NO_LANGUAGE_BELOW = 2.5 / math.sqrt(WIDTH)
+#: What a sequence has room for besides its tokens: documents, and the sum of their squared lengths.
+DOCUMENTS, ATTENTION = 64, 4_000_000
 #: With fewer different trigrams a text in a known language can be as far from its prototype as random letters are.
 JUDGED_FROM_TRIGRAMS = 30
 
 
+def apart(docs: DataFrame) -> DataFrame:
+    """The key and text of each row beside all its columns, which operators that add columns then can't replace."""
+    return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), "doc_id", "text")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are no closer to any learned language than random letters are.
 
     Documents with letters that are too short to tell stay.
     """
     profiles = fit_profiles(labelled_sample(docs.where(~is_held_out("doc_id") & F.col("lang").isNotNull())))
-    found = identify_language(docs, profiles)
+    found = identify_language(apart(docs), profiles)
     least = F.when(F.col("lang_trigrams") >= JUDGED_FROM_TRIGRAMS, NO_LANGUAGE_BELOW).otherwise(0.0)
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= least)).select(docs.columns)
+    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= least)).select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents with a passage that clean documents hardly ever have."""
-    scored = find_passages(docs, fit_toxicity(labelled_documents(spark, docs, data_dir)))
-    return scored.where(F.col("toxicity.score") < TOXIC_FROM).select(docs.columns)
+    scored = find_passages(apart(docs), fit_toxicity(labelled_documents(spark, docs, data_dir)))
+    return scored.where(F.col("toxicity.score") < TOXIC_FROM).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,13 +58,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace every secret in the texts by a mark; all documents stay."""
-    clean = find_secrets(docs).withColumn("text", redact(F.col("text"), F.col("secrets")))
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    clean = find_secrets(apart(docs)).select("row.*", redact(F.col("text"), F.col("secrets")).alias("_redacted"))
+    return clean.withColumns({"text": F.col("_redacted"), "n_chars": F.length("_redacted").cast(docs.schema["n_chars"].dataType)}).drop("_redacted")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokenize the documents and place them in sequences of 2048 tokens."""
-    return pack_documents(docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    return pack_documents(docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", documents=DOCUMENTS, attention=ATTENTION)
 
 
 STAGES = [
