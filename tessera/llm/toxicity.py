@@ -160,19 +160,19 @@ def passages(scores: np.ndarray) -> list[tuple[float, int, int]]:
     end a passage, so the others only count by their sums.
     """
     totals = np.concatenate([[0.0], np.cumsum(scores)])
-    found: list[tuple[float, float, int, int]] = []  # total before and after, first token, end
+    found: list[tuple[float, float, int, int, int]] = []  # total before and after, first token, end, last one with a lesser total before
     for i in np.flatnonzero(scores > 0).tolist():
-        left, right, start = float(totals[i]), float(totals[i + 1]), i
+        left, right, start, at = float(totals[i]), float(totals[i + 1]), i, len(found) - 1
         while True:
-            at = len(found) - 1
             while at >= 0 and found[at][0] >= left:
-                at -= 1
+                at = found[at][4]
             if at < 0 or found[at][1] >= right:
-                found.append((left, right, start, i + 1))
+                found.append((left, right, start, i + 1, at))
                 break
-            left, start = found[at][0], found[at][2]
+            left, _, start, _, before = found[at]
             del found[at:]
-    return [(right - left, start, end) for left, right, start, end in found]
+            at = before
+    return [(right - left, start, end) for left, right, start, end, _ in found]
 
 
 def find_passages(docs: DataFrame, model: ToxicityModel) -> DataFrame:
