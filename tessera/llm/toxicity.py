@@ -30,7 +30,7 @@ STEMS = (4, 5, 6)
 #: Documents that a prior counts for.
 PRIOR_WEIGHT = 2.0
 #: Standard deviations by which an uncertain share of toxic documents is lowered.
-CAUTION = 3.0
+CAUTION = 1.5
 #: Least number of documents that a word or stem must occur in to be scored by itself.
 LEAST_DOCUMENTS = 2
 #: Weight of a text that has no copies; whole numbers add up to the same in any order.
@@ -39,6 +39,9 @@ ONE = 1_000_000
 SKETCHES = 3
 #: What a word without a score of its own costs a passage.
 GAP = 0.05
+#: Least score of a word that counts by itself.  Plain words of a language or topic that is toxic more often lean up to so far,
+#: and long clean texts would add them up.
+LEAST_SCORE = 1.0
 #: A text scores 0.7 if its best passage is this likely in a clean text.
 SIGNIFICANCE = 0.002
 TOXIC_FROM = 0.7
@@ -142,7 +145,7 @@ def _log_odds(labelled: DataFrame) -> ToxicityModel:
     share = np.maximum(share - CAUTION * spread, base * math.exp(-GAP))
     scores = np.log(share / (1 - share)) - math.log(base / (1 - base)) - GAP
     # Where neither a part nor anything it begins or is begun by speaks for toxicity, the usual gap will do.
-    useful = scores > 0
+    useful = scores > LEAST_SCORE
     for _ in STEMS:
         useful |= has_parent & useful[at] if len(key) else useful
     gate = np.zeros(BUCKETS, dtype=bool)
@@ -150,7 +153,7 @@ def _log_odds(labelled: DataFrame) -> ToxicityModel:
     for _ in range(len(STEMS)):
         root = np.where(has_parent[root], at[root], root)
     gate[(key[root[useful]] % np.uint64(BUCKETS)).astype(np.int64)] = True
-    return ToxicityModel(key[useful], np.where(scores[useful] > 0, scores[useful], -GAP), gate)
+    return ToxicityModel(key[useful], np.where(scores[useful] > LEAST_SCORE, scores[useful], -GAP), gate)
 
 
 def passages(scores: np.ndarray) -> list[tuple[float, int, int]]:
@@ -202,7 +205,7 @@ def find_passages(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             limit = SIGNIFICANCE * TOXIC_FROM / (1 - TOXIC_FROM)
             score = np.where(best > 0, limit / (limit + chance), 0.0)
             significant = [[{"start": i, "end": j, "score": s} for s, i, j in own if model.significance(np.array(s), n) <= SIGNIFICANCE]
-                           for own, n in zip(spans, words.tolist())]
+                           if least <= SIGNIFICANCE else [] for own, n, least in zip(spans, words.tolist(), chance.tolist())]
             yield pa.StructArray.from_arrays(
                 [pa.array(words), pa.array(best), pa.array(chance), pa.array(score),
                  pa.array(significant, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])))],
