@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign and digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-# Optional sign, digits with an optional point (digits before it may lack), optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+# Optional sign, digits, optional point and digits, optional exponent.
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def _present(t: Column) -> Column:

@@ -166,3 +166,51 @@ def fact_sale_by_delivery(spark: SparkSession, data_dir: str, deliveries_per_run
                   lambda df, batch_id: write_batch(dims.resolve(df), target, batch_id),
                   star.wh.path("_checkpoints/fact_sale_by_delivery"))
     return spark.read.parquet(target).select(*FACT_COLUMNS, "delivery_date")
+
+
+def recovered_sales(sales: DataFrame, dims: DeliveryDimensions) -> DataFrame:
+    """Clean sales that matched no dimension rows when delivered, with those they match first later on.
+
+    Each dimension row holds for an interval of delivery dates.  A sale matches
+    where the intervals of its day, customer, product and store overlap, so the
+    first date on which all match is the least start of such an overlap.
+    Sales that look up the same rows on the same date are resolved once.  What
+    never matches keeps NULL keys.
+    """
+    lookup = ["delivery_date", "_day", "_customer", "product", "store"]
+    rows = (sales.withColumn("delivery_date", delivery_date("source_file")).withColumn("_day", parse_short_date("transaction_date"))
+            .withColumn("_customer", F.col("customer_id").cast("bigint")).select("transaction_id", "sales_amount", *lookup))
+    met = (rows.select(*lookup).distinct()
+           .join(dims.dates.select("date_id", F.col("_cday").alias("_day"), F.col("_from").alias("_df")), "_day")
+           .join(dims.customers.select(F.col("customer_id").alias("_customer"), F.col("_from").alias("_cf")), "_customer")
+           .join(dims.products.select("product_id", F.col("sku").alias("product"), F.col("_from").alias("_pf"), F.col("_to").alias("_pt")), "product")
+           .join(dims.stores.select("store_id", F.col("business_key").alias("store"), F.col("_from").alias("_sf"), F.col("_to").alias("_st")), "store")
+           .withColumns({"_start": F.greatest("_df", "_cf", "_pf", "_sf"), "_end": F.least("_pt", "_st")})
+           .where(F.col("_end").isNull() | (F.col("_start") < F.col("_end"))))
+    at_once = (F.col("_start") <= F.col("delivery_date")) & (F.col("_end").isNull() | (F.col("delivery_date") < F.col("_end")))
+    # An overlap that began before the delivery and holds no longer is of no use to the sale.
+    found = met.groupBy(*lookup).agg(
+        F.bool_or(at_once).alias("_at_once"), F.min(F.when(F.col("_start") > F.col("delivery_date"), F.col("_start"))).alias("matched_date"),
+        F.collect_list(F.struct("_start", "date_id", "product_id", "store_id")).alias("_met"))
+    keys = F.filter("_met", lambda m: m["_start"] == F.col("matched_date"))
+    same = [F.col(f"s.{c}").eqNullSafe(F.col(f"f.{c}")) for c in lookup]
+    return (rows.alias("s").join(found.alias("f"), same, "left").where("NOT coalesce(_at_once, false)")
+            .select("s.*", "matched_date", F.explode_outer(keys).alias("m"))
+            .select("transaction_id", "delivery_date", "matched_date", "m.date_id", F.when(F.col("m").isNotNull(), F.col("_customer")).alias("customer_id"),
+                    "m.product_id", "m.store_id", F.when(F.col("m").isNotNull(), F.col("store")).alias("store_business_key"), "sales_amount"))
+
+
+def fact_sale_recovered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales that arrived before their customer, product, store or day, resolved at the first delivery that completes them.
+
+    Recovered rows are appended to the sales fact built by delivery; the others
+    are stored as waiting for the next delivery.
+    """
+    star = Star(spark, data_dir, Warehouse.fresh(spark, "fact_sale_recovered"))
+    dims, sales = DeliveryDimensions(star), star.silver_sale()
+    star.wh.save(dims.resolve(sales), "fact_sale")
+    found = star.wh.save(recovered_sales(sales, dims), "fact_sale_recovered")
+    matched = F.col("matched_date").isNotNull()
+    star.wh.save(found.where(matched).withColumn("delivery_date", F.col("matched_date")).select(*FACT_COLUMNS, "delivery_date"), "fact_sale", mode="append")
+    star.wh.save(found.where(~matched).select("transaction_id", "delivery_date", "sales_amount"), "sale_waiting")
+    return found

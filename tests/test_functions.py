@@ -75,3 +75,13 @@ def test_exact_sum_does_not_depend_on_partitioning(spark):
     sums = {df.repartition(n).agg(exact_sum("v")).first()[0] for n in (1, 3, 7, 16)}
     assert len(sums) == 1
     assert spark.createDataFrame([(None,)], "v double").agg(exact_sum("v")).first()[0] is None
+
+
+def test_number_text_has_no_line_break_and_begins_with_a_digit(spark):
+    texts = ["12", " +12 ", "12\n", ".5", "0.5", "-1.50e2", "5.", "\n12"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    whole, not_whole = strict_integer_text("t")
+    amount, not_amount = strict_decimal_text("t")
+    rows = df.select("t", whole.alias("i"), not_whole.alias("ni"), amount.alias("d"), not_amount.alias("nd")).collect()
+    assert {r.t: r.i for r in rows if not r.ni} == {"12": 12, " +12 ": 12}
+    assert {r.t: r.d for r in rows if not r.nd} == {"12": 12.0, " +12 ": 12.0, "0.5": 0.5, "-1.50e2": -150.0}
