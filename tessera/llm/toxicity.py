@@ -30,7 +30,7 @@ STEMS = (4, 5, 6)
 #: Documents that a prior counts for.
 PRIOR_WEIGHT = 2.0
 #: Standard deviations by which an uncertain share of toxic documents is lowered.
-CAUTION = 1.5
+CAUTION = 3.0
 #: Least number of documents that a word or stem must occur in to be scored by itself.
 LEAST_DOCUMENTS = 2
 #: Weight of a text that has no copies; whole numbers add up to the same in any order.
