@@ -24,7 +24,7 @@ from tessera.llm.documents import scratch, table
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 LINK = r"""(?i)href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 DAMPING = 0.85
-#: Ranks are final once a step changes them by less than this in total; of either kind they sum to 1 at most.
+#: Ranks are final once ``STEPS`` steps change them by less than this in total; of either kind they sum to 1 at most.
 TOLERANCE = 1e-4
 #: Steps between two written tables of ranks.
 STEPS = 8
@@ -91,16 +91,17 @@ def host_trust(judged: DataFrame, shared: Sequence[str] = SHARED_DOMAINS) -> Dat
     flows = store.save(flows.groupBy("host", "to", "kind").agg(F.sum("weight").alias("weight")).join(out, ["host", "kind"])
                        .select("host", "to", "kind", (F.col("weight") / F.col("out")).alias("share")), "flows")
     start = seeds.select("host", "kind", (F.col("seed") * (1 - DAMPING)).alias("rank"))
-    # What a step adds is what the one before added, moved on along the links.
-    ranks, added, turn = start.withColumn("added", F.col("rank")), 1.0, 0
-    while added >= TOLERANCE:
+    # Ranks only grow from step to step, so their sum shows how much they still change.
+    ranks, before, turn = start, -1.0, 0
+    while True:
         for _ in range(STEPS):
-            moved = ranks.join(flows, ["host", "kind"]).select(
-                F.col("to").alias("host"), "kind", F.lit(0.0).alias("rank"), (F.col("added") * F.col("share") * DAMPING).alias("added"))
-            ranks = (ranks.withColumn("added", F.lit(0.0)).unionByName(moved).groupBy("host", "kind")
-                     .agg((F.sum("rank") + F.sum("added")).alias("rank"), F.sum("added").alias("added")))
+            moved = ranks.join(flows, ["host", "kind"]).select(F.col("to").alias("host"), "kind", (F.col("rank") * F.col("share") * DAMPING).alias("rank"))
+            ranks = start.unionByName(moved).groupBy("host", "kind").agg(F.sum("rank").alias("rank"))
         ranks, turn = store.save(ranks, f"ranks{turn}"), turn + 1
-        added = ranks.agg(F.sum("added")).first()[0] or 0.0
+        total = ranks.agg(F.sum("rank")).first()[0] or 0.0
+        if total - before < TOLERANCE:
+            break
+        before = total
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(kind)
     return ranks.groupBy("host").agg(of("trust"), of("distrust"))
 
