@@ -9,23 +9,31 @@ the value.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BITS = 21  # bits per column; three columns still fit in one BIGINT
+def quantile_ranks(df: DataFrame, cols: Sequence[str], bits: int) -> list[Column]:
+    """Each column's rank among ``2**bits`` stretches that hold about as many rows each; NULL ranks lowest.
 
+    Borders are approximate percentiles, found in one pass.  However far a value
+    lies from the others, it takes up no more of the scale than any other row.
+    """
+    levels = 1 << bits
+    shares = F.lit([i / levels for i in range(1, levels)])
+    borders = df.agg(*[F.percentile_approx(c, shares, max(10000, 16 * levels)).alias(f"_b{i}") for i, c in enumerate(cols)]).first()
 
-def _scaled(c: str, lo: Column, hi: Column, bits: int) -> Column:
-    """Map a numeric column onto ``[0, 2**bits)`` between its min and max."""
-    span = F.greatest(hi - lo, F.lit(1)).cast("double")
-    top = (1 << bits) - 1
-    v = F.coalesce(F.col(c).cast("double"), lo.cast("double"))
-    return F.least(F.floor((v - lo) / span * top), F.lit(top)).cast("bigint")
+    def rank(c: str, found) -> Column:
+        ordered = F.lit(sorted(set(found or [])) or [0])
+        # Binary search for the number of borders that the value has reached.
+        steps = F.lit([1 << b for b in reversed(range(bits))])
+        return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(ordered, at + step - 1) <= F.col(c), at + step).otherwise(at))
+    return [rank(c, borders[i]) for i, c in enumerate(cols)]
 
 
-def interleave(cols: Sequence[Column], bits: int = BITS) -> Column:
+def interleave(cols: Sequence[Column], bits: int) -> Column:
     """Morton (Z-order) value: bit ``i`` of column ``k`` goes to bit ``i*len+k``."""
     n = len(cols)
     z = F.lit(0).cast("bigint")
@@ -37,14 +45,15 @@ def interleave(cols: Sequence[Column], bits: int = BITS) -> Column:
 
 
 def zorder(df: DataFrame, cols: Sequence[str], files: int) -> DataFrame:
-    """Rows range-partitioned into ``files`` stretches of the Z-order curve, sorted within."""
-    bits = min(BITS, 63 // len(cols))
-    bounds = df.agg(*[F.min(c).alias(f"_lo{i}") for i, c in enumerate(cols)],
-                    *[F.max(c).alias(f"_hi{i}") for i, c in enumerate(cols)]).first()
-    scaled = [_scaled(c, F.lit(bounds[f"_lo{i}"] or 0), F.lit(bounds[f"_hi{i}"] or 0), bits)
-              for i, c in enumerate(cols)]
-    keyed = df.withColumn("_z", interleave(scaled, bits))
-    return keyed.repartitionByRange(files, "_z").sortWithinPartitions("_z").drop("_z")
+    """Rows range-partitioned into ``files`` stretches of the Z-order curve, sorted within.
+
+    The curve runs over ranks, with many more cells than files.  Rows of one cell,
+    such as a pair of values that a third of all rows share, are spread by their
+    other columns; only rows equal in every column stay together.
+    """
+    bits = 4 + math.ceil(math.log2(max(files, 2)) / len(cols))
+    keyed = df.withColumns({"_z": interleave(quantile_ranks(df, cols, bits), bits), "_spread": F.xxhash64(*df.columns)})
+    return keyed.repartitionByRange(files, "_z", "_spread").sortWithinPartitions("_z").drop("_z", "_spread")
 
 
 def zorder_write(df: DataFrame, cols: Sequence[str], target: str, files: int = 16) -> None:

@@ -1,12 +1,11 @@
 """An SCD type 2 dimension kept current by a stream of change deliveries.
 
-Change rows are stored by micro-batch and by key bucket
-(``pmod(xxhash64(keys), buckets)``).  Each micro-batch recomputes only the
-buckets its keys fall into, from all stored change rows of those buckets, and
-replaces exactly those bucket partitions of the dimension with a dynamic
-partition overwrite.  Late changes and replays need no special case, and the
-result does not depend on how deliveries were grouped into runs.  The
-dimension is never read by the job that overwrites it.
+The dimension is stored as what each micro-batch changed in it: new versions, and
+earlier ones whose interval a new version closes or splits.  A micro-batch reads
+the stored versions of the keys it delivers and writes only those rows; versions
+of other keys are neither computed nor written again.  The latest row stored for a
+version holds.  Late changes and replays need no special case, and the result does
+not depend on how deliveries were grouped into runs.
 """
 
 from __future__ import annotations
@@ -17,63 +16,46 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.scd import scd2
-from tessera.streaming.runs import batch_folder
+from tessera.operators.rows import pick_greatest, with_next_in_key
+from tessera.operators.scd import END, START
+from tessera.streaming.runs import write_batch
 
-BUCKET = "_bucket"
+#: End of a version as stored by earlier micro-batches; NULL for versions that they did not have.
+KNOWN = "_known"
 
 
 class IncrementalScd2:
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], sequence_by: str,
-                 tie_breakers: Sequence[str] = (), exclude: Sequence[str] = (), buckets: int | None = None):
+                 tie_breakers: Sequence[str] = (), exclude: Sequence[str] = ()):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.path = f"{root.rstrip('/')}/versions"
         self.keys, self.sequence_by = list(keys), sequence_by
         self.tie_breakers, self.exclude = list(tie_breakers), list(exclude)
-        self.buckets = self._settled_buckets(buckets)
 
-    def _settled_buckets(self, wanted: int | None) -> int:
-        """The bucket count that the stored dimension was begun with; a new one keeps ``wanted``.
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return pick_greatest(rows, [*self.keys, START], ["_batch"]).drop("_batch")
 
-        A key must stay in its bucket whatever a later session is set to.
-        """
-        stored = f"{self.root}/settings"
+    def _stored(self, keys: DataFrame, batch_id: int) -> DataFrame | None:
+        """Versions of ``keys`` as earlier micro-batches left them."""
         try:
-            return self.spark.read.parquet(stored).first().buckets
-        except AnalysisException:
-            count = wanted or max(8, int(self.spark.conf.get("spark.sql.shuffle.partitions")) // 4)
-            self.spark.range(1).select(F.lit(count).alias("buckets")).write.parquet(stored)
-            return count
-
-    @property
-    def changes_path(self) -> str:
-        return f"{self.root}/changes"
-
-    @property
-    def dimension_path(self) -> str:
-        return f"{self.root}/dimension"
-
-    def bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
+            rows = self.spark.read.parquet(self.path)
+        except AnalysisException:  # nothing is stored yet
+            return None
+        return self._latest(rows.where(F.col("_batch") < batch_id).join(keys, self.keys, "left_semi"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch of change rows and rebuild the buckets it touches."""
-        valid = F.lit(True)
-        for k in [*self.keys, self.sequence_by]:
-            valid = valid & F.col(k).isNotNull()
-        rows = batch.filter(valid).withColumn(BUCKET, self.bucket())
-        (rows.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET)
-             .parquet(batch_folder(self.changes_path, batch_id)))
-        # One value per touched bucket reaches the Spark driver (at most ``buckets``).
-        touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        log = (self.spark.read.parquet(self.changes_path)
-               .filter(F.col(BUCKET).isin(touched)).drop("_batch"))
-        dim = scd2(log, self.keys, self.sequence_by, self.tie_breakers, self.exclude)
-        # One task (and file) per rewritten bucket.
-        (dim.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET).parquet(self.dimension_path))
+        """Store the versions that one micro-batch of change rows adds, replaces, closes or splits."""
+        changes = batch.dropna(subset=[*self.keys, self.sequence_by])
+        rows = changes.withColumn(KNOWN, F.lit(None).cast("struct<end: timestamp>"))
+        stored = self._stored(changes.select(*self.keys).distinct(), batch_id)
+        if stored is not None:
+            # NULL ranks lowest, so a replayed change leaves the stored version in place.
+            rows = rows.unionByName(stored.withColumn(KNOWN, F.struct(F.col(END).alias("end"))).drop(START, END))
+        versions = pick_greatest(rows, [*self.keys, self.sequence_by], self.tie_breakers).withColumn(START, F.col(self.sequence_by))
+        month = F.date_trunc("month", F.col(START))
+        versions = with_next_in_key(versions, self.keys, START, END, month)
+        changed = F.col(KNOWN).isNull() | ~F.col(f"{KNOWN}.end").eqNullSafe(F.col(END))
+        write_batch(versions.where(changed).drop(KNOWN), self.path, batch_id)
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.dimension_path).drop(BUCKET)
+        return self._latest(self.spark.read.parquet(self.path)).drop(*self.exclude)

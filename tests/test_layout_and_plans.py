@@ -39,6 +39,22 @@ def test_zorder_rewrite_keeps_rows_and_narrows_files(spark, tmp_path):
     assert min(spans) < 996  # at least one file covers a narrow stretch of ``a``
 
 
+def test_zorder_stays_narrow_and_even_with_an_outlier_and_a_hot_pair(spark, tmp_path):
+    spread = spark.range(20000).select((F.col("id") * 7919 % 5000).alias("a"), (F.col("id") * 104729 % 4999).alias("b"), "id")
+    hot = spark.range(20000, 30000).select(F.lit(77).cast("long").alias("a"), F.lit(78).cast("long").alias("b"), "id")
+    odd = spark.createDataFrame([(10**13, 5, 30000), (None, None, 30001)], "a long, b long, id long")
+    df = spread.union(hot).union(odd)
+    target = str(tmp_path / "z")
+    zorder_write(df, ["a", "b"], target, files=16)
+    files = (spark.read.parquet(target).groupBy(F.input_file_name())
+             .agg(F.count("*").alias("n"), *[(F.percentile(c, 0.99) - F.percentile(c, 0.01)).alias(c) for c in "ab"]).collect())
+    assert len(files) == 16 and sum(f.n for f in files) == 30002
+    assert max(f.n for f in files) < 2 * 30002 / 16
+    # A lookup by either column skips more than half of the files.
+    for column in "ab":
+        assert sum(f[column] for f in files) / 5000 < len(files) / 2
+
+
 def test_bloom_write_and_lookup_pushes_filter(spark, tmp_path):
     df = spark.range(0, 5000).select(F.concat(F.lit("K"), (F.col("id") % 50).cast("string")).alias("key"), "id")
     target = str(tmp_path / "b")

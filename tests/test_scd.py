@@ -63,8 +63,7 @@ def test_incremental_runs_equal_all_at_once(spark, tmp_path):
     rows = changes(3)
     df = spark.createDataFrame(rows, SCHEMA)
     whole = scd2(df, ["k"], "seq", ["source_file", "v"], ["source_file"])
-    inc = IncrementalScd2(spark, str(tmp_path / "dim"), ["k"], "seq", ["source_file", "v"], ["source_file"],
-                          buckets=4)
+    inc = IncrementalScd2(spark, str(tmp_path / "dim"), ["k"], "seq", ["source_file", "v"], ["source_file"])
     # Deliveries applied in reverse order, one per run: late changes split intervals.
     for i, f in enumerate(sorted({r[3] for r in rows}, reverse=True)):
         inc.apply(df.filter(F.col("source_file") == f), i)
@@ -73,6 +72,16 @@ def test_incremental_runs_equal_all_at_once(spark, tmp_path):
     assert whole.exceptAll(inc.table().select(*whole.columns)).count() == 0
 
 
+def test_a_delivery_writes_only_versions_next_to_its_changes(spark, tmp_path):
+    at = lambda day: T0 + dt.timedelta(days=day)
+    inc = IncrementalScd2(spark, str(tmp_path / "dim"), ["k"], "seq", ["source_file"], ["source_file"])
+    inc.apply(spark.createDataFrame([(k, "a", at(d), "f_0.csv") for k in (1, 2) for d in (0, 40, 80)], SCHEMA), 0)
+    inc.apply(spark.createDataFrame([(1, "b", at(50), "f_1.csv"), (1, "a", at(80), "f_0.csv"), (None, "c", at(1), "f_1.csv")], SCHEMA), 1)
+    written = spark.read.parquet(inc.path).where("_batch = 1").orderBy("__START_AT").collect()
+    assert [(r.k, r.v, r["__START_AT"], r["__END_AT"]) for r in written] == [(1, "a", at(40), at(50)), (1, "b", at(50), at(80))]
+    assert inc.table().count() == 7
+
+
 def test_as_of_and_scd1(spark):
     rows = [(1, "old", T0, "a.csv"), (1, "new", T0 + dt.timedelta(days=10), "b.csv"),
             (2, "late", T0 + dt.timedelta(days=20), "c.csv")]
