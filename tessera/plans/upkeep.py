@@ -34,34 +34,60 @@ LINE_KEYS = ["l_orderkey", "l_linenumber"]
 OPERATIONS = {1: "insert", 2: "update", 3: "delete", 4: "merge"}
 
 
+#: Order lines that a task sorts at once while versions are compared.
+BUCKET_ROWS = 50_000
+
+
+def bucket_count(rows: int, partitions: int) -> int:
+    """The fewest buckets of at most ``BUCKET_ROWS`` rows that divide the shuffle partitions evenly.
+
+    Rows shuffled by key then fill each bucket from few tasks, so small tables get few files.
+    """
+    return next((n for n in range(1, partitions) if partitions % n == 0 and rows <= n * BUCKET_ROWS), partitions)
+
+
 class VersionedTable:
-    """A table kept as one snapshot per version plus a history of changed rows."""
+    """A table kept as one snapshot per version plus a history of changed rows.
+
+    Everything is stored in buckets by key, so comparing versions, merging and
+    reading the history back join and group by key without shuffling the table
+    again.  Spark keeps buckets in its catalog: the table has a database of its own.
+    ``rows`` is about how many rows are expected; without it, there is a bucket for
+    each shuffle partition.
+    """
 
-    def __init__(self, wh: Warehouse, name: str, keys: list[str]):
+    def __init__(self, wh: Warehouse, name: str, keys: list[str], rows: int | None = None):
         self.wh, self.name, self.keys = wh, name, keys
         self.version = 0
         self.operations: dict[int, str] = {}
-        self.schema = None
+        partitions = int(wh.spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets = partitions if rows is None else bucket_count(rows, partitions)
+        self.database = f"{name}_{uuid.uuid4().hex[:8]}"
+        wh.spark.sql(f"CREATE DATABASE {self.database} LOCATION '{wh.path(f'_catalog_{name}')}'")
 
     def snapshot(self, version: int | None = None) -> DataFrame:
         v = self.version if version is None else version
-        reader = self.wh.spark.read if self.schema is None else self.wh.spark.read.schema(self.schema)
-        return reader.parquet(f"{self.wh.path(self.name)}/version={v}")
+        return self.wh.spark.table(f"{self.database}.{self.name}_v{v}")
 
     def history(self) -> DataFrame:
-        return self.wh.table(f"{self.name}_history")
+        return self.wh.spark.table(f"{self.database}.{self.name}_history")
+
+    def store(self, rows: DataFrame, table: str, path: str | None = None) -> DataFrame:
+        """Write ``rows`` beside the versions, in the same buckets, and return them as stored."""
+        (rows.write.mode("overwrite").bucketBy(self.buckets, *self.keys)
+         .option("path", self.wh.path(path or table)).saveAsTable(f"{self.database}.{table}"))
+        return self.wh.spark.table(f"{self.database}.{table}")
 
     def commit(self, rows: DataFrame, operation: str) -> DataFrame:
         """Write ``rows`` as the next version and append its change rows to the history.
 
         History is kept per key, so the key must be unique in every version;
-        one that repeats a key stays unpublished.
+        one that repeats a key stays unpublished.  A large first version should come
+        grouped or repartitioned by key, or every task writes a file for each bucket.
         """
         before = self.snapshot() if self.version else None
         v = self.version + 1
-        self.schema = self.schema or rows.schema
-        self.wh.save_partition(rows, self.name, "version", v)
-        after = self.snapshot(v)
+        after = self.store(rows, f"{self.name}_v{v}", f"{self.name}/version={v}")
         repeated = after.groupBy(*self.keys).count().filter(F.col("count") > 1).limit(1).collect()
         if repeated:
             raise ValueError(f"{self.name} needs a unique key for its history; "
@@ -70,9 +96,10 @@ class VersionedTable:
             changes = diff_snapshots(None, after, self.keys, v)
         else:
             # The changed keys are stored first: a small table that later steps read cheaply.
-            keys = self.wh.save(changed_keys(before, after, self.keys), f"{self.name}_changed_keys_v{v}")
+            keys = self.store(changed_keys(before, after, self.keys), f"{self.name}_changed_keys_v{v}")
             changes = change_rows(before, after, self.keys, keys, v)
-        self.wh.save_partition(changes.drop("version"), f"{self.name}_history", "version", v)
+        (changes.write.mode("append").partitionBy("version").bucketBy(self.buckets, *self.keys)
+         .option("path", self.wh.path(f"{self.name}_history")).saveAsTable(f"{self.database}.{self.name}_history"))
         self.version = v
         self.operations[v] = operation
         return after
@@ -90,7 +117,7 @@ def lineitem_batch(spark: SparkSession, data_dir: str, batch: int) -> DataFrame:
 
 def lineitem_versions(spark: SparkSession, data_dir: str, name: str, upto: int = 4) -> VersionedTable:
     """Build versions 1..``upto`` of the order-line table."""
-    table = VersionedTable(Warehouse.fresh(spark, name), "lineitem", LINE_KEYS)
+    table = VersionedTable(Warehouse.fresh(spark, name), "lineitem", LINE_KEYS, _lineitem(spark, data_dir).count())
     v = table.commit(lineitem_batch(spark, data_dir, 1), "insert")
     if upto >= 2:
         v = table.commit(dml.update(v, F.col("l_shipmode") == "MAIL",
@@ -121,7 +148,8 @@ def merge_update(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Version 3 upserted with batch 2: matched lines take the new status, missing lines are inserted."""
     table = lineitem_versions(spark, data_dir, "merge_upsert", 3)
-    merged = dml.merge(table.snapshot(3), lineitem_batch(spark, data_dir, 2), LINE_KEYS,
+    source = table.store(lineitem_batch(spark, data_dir, 2), "redelivered")
+    merged = dml.merge(table.snapshot(3), source, LINE_KEYS,
                        ["l_linestatus"], insert=True, check_unique=False)
     return table.commit(merged, "merge")
 

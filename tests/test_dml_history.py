@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import dml
-from tessera.operators.history import as_of, diff_snapshots, summarize_history
+from tessera.operators.history import as_of, change_rows, changed_keys, diff_snapshots, summarize_history
 from tessera.plans.upkeep import VersionedTable
 from tessera.storage import Warehouse
 
@@ -72,3 +72,26 @@ def test_diff_snapshots_ignores_unchanged_rows(spark):
     b = spark.createDataFrame([(1, None), (2, "y"), (3, "z")], "k int, v string")
     ops = sorted((r.k, r.operation) for r in diff_snapshots(a, b, ["k"], 2).collect())
     assert ops == [(2, "update"), (3, "insert")]
+
+
+@pytest.fixture
+def shelves(spark):
+    """Two versions of a made-up table, with joins that may not broadcast, as for large tables."""
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    table = VersionedTable(Warehouse.fresh(spark, "test_shelves"), "shelves", ["k"])
+    first = table.commit(spark.range(50).selectExpr("id AS k", "id % 3 AS v"), "insert")
+    table.commit(dml.update(first, F.col("v") == 1, {"v": F.lit(7)}), "update")
+    yield table
+    spark.conf.set(threshold, before)
+
+
+def shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_restoring_an_earlier_version_shuffles_nothing(shelves):
+    restored = dml.merge(shelves.snapshot(), as_of(shelves.history(), ["k"], 1), ["k"], ["v"], check_unique=False)
+    assert shuffles(restored) == 0
+    assert {(r.k, r.v) for r in restored.collect()} == {(k, k % 3) for k in range(50)}
