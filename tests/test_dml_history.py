@@ -95,3 +95,7 @@ def test_restoring_an_earlier_version_shuffles_nothing(shelves):
     restored = dml.merge(shelves.snapshot(), as_of(shelves.history(), ["k"], 1), ["k"], ["v"], check_unique=False)
     assert shuffles(restored) == 0
     assert {(r.k, r.v) for r in restored.collect()} == {(k, k % 3) for k in range(50)}
+
+
+def test_reading_an_earlier_version_shuffles_nothing(shelves):
+    assert shuffles(as_of(shelves.history(), ["k"], 1)) == 0
