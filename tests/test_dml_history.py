@@ -99,3 +99,10 @@ def test_restoring_an_earlier_version_shuffles_nothing(shelves):
 
 def test_reading_an_earlier_version_shuffles_nothing(shelves):
     assert shuffles(as_of(shelves.history(), ["k"], 1)) == 0
+
+
+def test_upsert_shuffles_neither_table_nor_stored_source(spark, shelves):
+    source = shelves.store(spark.range(49, 52).selectExpr("id AS k", "9L AS v"), "arrived")
+    merged = dml.merge(shelves.snapshot(), source, ["k"], ["v"], insert=True, check_unique=False)
+    assert shuffles(merged) == 0
+    assert {r.k: r.v for r in merged.where("k > 47").collect()} == {48: 0, 49: 9, 50: 9, 51: 9}
