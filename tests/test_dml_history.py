@@ -106,3 +106,9 @@ def test_upsert_shuffles_neither_table_nor_stored_source(spark, shelves):
     merged = dml.merge(shelves.snapshot(), source, ["k"], ["v"], insert=True, check_unique=False)
     assert shuffles(merged) == 0
     assert {r.k: r.v for r in merged.where("k > 47").collect()} == {48: 0, 49: 9, 50: 9, 51: 9}
+
+
+def test_recording_changes_shuffles_nothing(shelves):
+    before, after = shelves.snapshot(1), shelves.snapshot(2)
+    changed = shelves.store(changed_keys(before, after, ["k"]), "changed")
+    assert shuffles(change_rows(before, after, ["k"], changed, 2)) == 0
