@@ -112,3 +112,8 @@ def test_recording_changes_shuffles_nothing(shelves):
     before, after = shelves.snapshot(1), shelves.snapshot(2)
     changed = shelves.store(changed_keys(before, after, ["k"]), "changed")
     assert shuffles(change_rows(before, after, ["k"], changed, 2)) == 0
+
+
+def test_merge_shuffles_only_the_source(spark, shelves):
+    source = spark.range(3).selectExpr("id AS k", "8L AS v")
+    assert shuffles(dml.merge(shelves.snapshot(), source, ["k"], ["v"], check_unique=False)) == 1
