@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Rule = tuple[str, Column]
+MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 class ExpectationError(Exception):
@@ -136,8 +137,9 @@ def pk_violations(df: DataFrame, keys: Sequence[str], table_name: str) -> DataFr
     ``null_key_rows``: rows with a NULL key part.  Among the rest,
     ``duplicate_keys`` counts key values held by several rows and
     ``duplicate_rows`` the rows holding them.  ``exact_repeat_rows`` counts
-    rows beyond the first of identical whole rows.  All are aggregations that
-    combine map-side, so a hot key costs no more than any other.
+    rows beyond the first of identical whole rows, told apart by their SHA-256,
+    so that a task holds 32 bytes for each row instead of all its text.  All are
+    aggregations that combine map-side, so a hot key costs no more than any other.
     """
     any_null = F.lit(False)
     for k in keys:
@@ -150,7 +152,11 @@ def pk_violations(df: DataFrame, keys: Sequence[str], table_name: str) -> DataFr
                        F.count_if(F.col("n") > 1).alias("duplicate_keys"),
                        F.sum(F.when(F.col("n") > 1, F.col("n"))).cast("bigint").alias("duplicate_rows"),
                        zero.alias("exact_repeat_rows"))
-    repeats = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+    # Zero and minus zero are equal; adding zero makes them the same text.
+    values = [F.col(f.name) + F.lit(0.0) if f.dataType.typeName() in ("double", "float") else F.col(f.name) for f in df.schema.fields]
+    text = F.to_json(F.struct(*[v.alias(f"c{i}") for i, v in enumerate(values)]),
+                     {"ignoreNullFields": "false", "timestampFormat": MICROSECONDS + "XXX", "timestampNTZFormat": MICROSECONDS})
+    repeats = (df.groupBy(F.unhex(F.sha2(text, 256)).alias("_row")).agg(F.count(F.lit(1)).alias("n"))
                .agg(zero.alias("null_key_rows"), zero.alias("duplicate_keys"),
                     zero.alias("duplicate_rows"),
                     F.sum(F.col("n") - 1).cast("bigint").alias("exact_repeat_rows")))

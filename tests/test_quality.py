@@ -69,3 +69,14 @@ def test_fk_orphans(spark):
     child = spark.createDataFrame([(1,), (2,), (None,)], "k int")
     parent = spark.createDataFrame([(1,)], "k int")
     assert [r.k for r in fk_orphans(child, parent, ["k"]).collect()] == [2]
+
+
+def test_key_audit_tells_rows_apart_without_carrying_their_text(spark):
+    rows = spark.sql("""SELECT * FROM VALUES (1, 'a', 0.0D, TIMESTAMP'2024-01-01 00:00:00.000001'), (1, 'a', -0.0D, TIMESTAMP'2024-01-01 00:00:00.000001'),
+                        (1, 'a', 0.0D, TIMESTAMP'2024-01-01 00:00:00.000002'), (2, NULL, NULL, NULL), (2, NULL, NULL, NULL), (2, '', NULL, NULL),
+                        (NULL, 'b', 1.5D, NULL) AS t(k, note, amount, at)""")
+    audit = pk_violations(rows, ["k"], "t")
+    assert tuple(audit.first()) == ("t", 1, 2, 6, 2)
+    plan = audit._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" in plan and "hashpartitioning(k#" in plan
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "note#" in line]
