@@ -41,9 +41,10 @@ def type_of_kinds(kinds: Column) -> Column:
 def delivered_kinds(rows: DataFrame) -> DataFrame:
     """Kinds of values by delivery date and column; ``_path`` names each row's file."""
     columns = [c for c in rows.columns if c != "_path"]
-    found = rows.groupBy(delivery_date(file_name("_path")).alias("delivery_date")).agg(
+    found = rows.groupBy("_path").agg(
         F.array(*[F.struct(F.lit(c).alias("column_name"), F.bit_or(value_kind(F.col(f"`{c}`"))).alias("kinds")) for c in columns]).alias("found"))
-    return found.select("delivery_date", F.inline("found")).where("kinds IS NOT NULL")
+    by_file = found.select(delivery_date(file_name("_path")).alias("delivery_date"), F.inline("found")).where("kinds IS NOT NULL")
+    return by_file.groupBy("delivery_date", "column_name").agg(F.bit_or("kinds").alias("kinds"))
 
 
 def track_csv_types(spark: SparkSession, landing: str, target: str, checkpoint: str, files_per_run: int | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tessera.sources.csv_files import infer_csv_types, ingest_csv_stream, read_csv_by_header
+from tessera.sources.csv_files import file_name, infer_csv_types, ingest_csv_stream, read_csv_by_header
 from tessera.sources.csv_types import track_csv_types
 from tessera.streaming.totals import current_totals, run_running_totals
 
@@ -93,3 +93,22 @@ def test_types_widen_by_delivery_in_any_order(spark, tmp_path):
             write_csv(landing / name, header, files[name])
             changes = track_csv_types(spark, str(landing), str(tmp_path / f"types{turn}"), str(tmp_path / f"checkpoint{turn}"))
         assert {tuple(r) for r in changes.collect()} == expected
+
+
+def test_csv_is_read_about_as_wide_as_its_header(spark, tmp_path):
+    """Every column that a row lacks costs time; later files may still be wider than the first."""
+    (tmp_path / "a.csv").write_text("id,name\n1,Ann\n")
+    rows, cached = read_csv_by_header(spark, str(tmp_path))
+    assert len(cached.columns) < 10 and [tuple(r) for r in rows.drop("_path").collect()] == [("1", "Ann")]
+    cached.unpersist()
+    names = ["id", *[f"c{i}" for i in range(20)]]
+    (tmp_path / "b.csv").write_text(",".join(names) + "\n" + ",".join(map(str, range(21))) + "\n")
+    rows, cached = read_csv_by_header(spark, [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")])
+    assert sorted((r.id, r.name, r.c19) for r in rows.collect()) == [("0", None, "20"), ("1", "Ann", None)]
+    cached.unpersist()
+
+
+def test_file_name_does_not_search_the_path(spark):
+    df = spark.createDataFrame([("file:/a/b/c.csv",), ("c.csv",), ("a/",), (None,)], "path STRING").select(file_name("path").alias("name"))
+    assert [r.name for r in df.collect()] == ["c.csv", "c.csv", "", None]
+    assert "regexp" not in df._jdf.queryExecution().optimizedPlan().toString()
