@@ -105,7 +105,7 @@ class DeliveryRuns:
         fact = self.wh.table("fact_sale")
         run_concurrently([lambda: self.wh.save(daily_sales(fact), "fact_daily_sale"),
                           lambda: self.wh.save(daily_store_sales(fact), "fact_daily_store_sale")])
-        self._add(self.spark.createDataFrame([(days[-1],)], "through date"), "runs", number)
+        self._add(self.spark.range(1).select(F.lit(days[-1]).alias("through")), "runs", number)
         return True
 
     def report(self) -> DataFrame:
@@ -113,24 +113,29 @@ class DeliveryRuns:
         star, day = _BronzeStar(self.spark, "", self.wh), delivery_date("source_file")
         fact, sales = self.wh.table("fact_sale"), star.bronze_sale()
 
-        def added(name: str, df: DataFrame, when, *keys: str) -> DataFrame:
-            """On which dates rows came in; with keys, each combination counts from its first date."""
-            rows = df.select(when.alias("delivery_date"), *keys).where("delivery_date IS NOT NULL")
-            if keys:
-                rows = rows.groupBy(*keys).agg(F.min("delivery_date").alias("delivery_date"))
-            return rows.groupBy("delivery_date").agg(F.count("*").alias("n")).withColumn("name", F.lit(name))
+        def added(name: str, rows: DataFrame) -> DataFrame:
+            return (rows.where("delivery_date IS NOT NULL").groupBy("delivery_date").agg(F.sum("n").alias("n"))
+                    .withColumn("name", F.lit(name)))
 
-        versions = lambda df, key: df.where(F.col(key).isNotNull() & F.col("updated_date").isNotNull())
+        def by_file(df: DataFrame) -> DataFrame:
+            """How many rows came in on which dates; a date is parsed once for each file, not for each row."""
+            return df.groupBy("source_file").agg(F.count("*").alias("n")).select(day.alias("delivery_date"), "n")
+
+        def firsts(df: DataFrame, *keys: str) -> DataFrame:
+            """Each combination of keys counts from its first date."""
+            return df.groupBy(*keys).agg(F.min("delivery_date").alias("delivery_date")).select("delivery_date", F.lit(1).alias("n"))
+
+        versions = lambda df, key: df.where(F.col(key).isNotNull() & F.col("updated_date").isNotNull()).select(key, "updated_date", day.alias("delivery_date"))
         store_day = ["date_id", "store_id", "store_business_key"]
         parts = [
-            added("sales_read", sales, day), added("sales_rescued", sales.where("_rescued_data IS NOT NULL"), day),
-            added("silver_sale_rows", self.wh.table("silver_sale"), day),
-            *[added(f"dim_{feed}_rows", versions(df, f"{feed}_id"), day, f"{feed}_id", "updated_date") for feed, df in (
+            added("sales_read", by_file(sales)), added("sales_rescued", by_file(sales.where("_rescued_data IS NOT NULL"))),
+            added("silver_sale_rows", by_file(self.wh.table("silver_sale"))),
+            *[added(f"dim_{feed}_rows", firsts(versions(df, f"{feed}_id"), f"{feed}_id", "updated_date")) for feed, df in (
                 ("customer", star.silver_customer()), ("product", star.silver_product()), ("store", star.silver_store()))],
-            added("fact_sale_rows", fact, F.col("delivery_date")),
-            added("fact_daily_sale_rows", fact.where("sales_amount IS NOT NULL"), F.col("delivery_date"), "customer_id", "product_id", *store_day),
-            added("fact_daily_store_sale_rows", fact, F.col("delivery_date"), *store_day),
-            *[added("any", star.bronze(feed), day) for feed in FEED_COLUMNS]]
+            added("fact_sale_rows", fact.groupBy("delivery_date").agg(F.count("*").alias("n"))),
+            added("fact_daily_sale_rows", firsts(fact.where("sales_amount IS NOT NULL"), "customer_id", "product_id", *store_day)),
+            added("fact_daily_store_sale_rows", firsts(fact, *store_day)),
+            *[added("any", by_file(star.bronze(feed))) for feed in FEED_COLUMNS]]
         counts = parts[0]
         for part in parts[1:]:
             counts = counts.unionByName(part)

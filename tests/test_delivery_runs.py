@@ -66,3 +66,9 @@ def test_stops_between_any_two_tables_change_nothing(spark, landing, monkeypatch
     runs = DeliveryRuns(spark, landing, wh)
     assert len(failed) == 7 and wh.table("runs").count() == 3 and not runs.run()
     assert [tuple(r) for r in runs.report().orderBy("delivery_date").collect()] == EXPECTED
+
+
+def test_report_counts_rows_by_file_before_it_reads_dates(spark, landing):
+    """Sales read, rescued and clean, and the rows of all five feeds: each date is parsed once for a file."""
+    report = delivery_runs.star_delivery_runs(spark, landing, 10)
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [source_file") == 8
