@@ -34,6 +34,23 @@ def test_header_drift_and_quoted_line_breaks(spark, tmp_path):
                    ("1", "Zoe", None, "2024-01-08T00:00:00+00:00"), ("2", "Al", None, "2024-01-01T11:00:00+00:00")]
 
 
+def test_headers_are_found_without_joining_rows(spark, tmp_path, monkeypatch):
+    """Each side of a join of the rows with themselves could read the files; files without rows or without a header do no harm."""
+    write_csv(tmp_path / "c_20240101.csv", ["k", "v"], [["1", "a"], ["1", "a"], ["k", "v"], ["", ""]])
+    write_csv(tmp_path / "c_20240108.csv", ["v"], [["b"]])
+    write_csv(tmp_path / "c_20240115.csv", ["v", "k"], [])
+    (tmp_path / "c_20240122.csv").write_text("")
+
+    def joined(*args, **kwargs):
+        raise AssertionError("rows were joined")
+
+    monkeypatch.setattr(type(spark.range(1)), "join", joined)
+    rows, cached = read_csv_by_header(spark, str(tmp_path))
+    got = sorted((r.k or "", r.v or "") for r in rows.collect())
+    cached.unpersist()
+    assert got == [("", ""), ("", "b"), ("1", "a"), ("1", "a"), ("k", "v")]
+
+
 def test_csv_stream_resumes_and_types(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
