history_record: versions are compared in the columns that a statement sets

Symptom: Recording the changes of the order-line table took most of its time in comparing versions, though an update, delete or merge sets one column at most.
Evidence: Each of the three comparisons turned all columns of both versions into JSON and hashed them. Then both versions were read again for the changed rows, also where nothing was deleted or everything was.
Fix: A commit can name the columns that its statement sets, and only keys and these are read and compared. A version that holds none of the wanted change rows is not read again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1599 -> 1264 s, shuffle 1.86 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 9.91 -> 6.38 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6770 -> 4674 s, shuffle 11.14 -> 11.14 GB, spill 0.00 -> 0.00 GB, read 67.27 -> 37.85 GB, longest task 27 -> 29 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1500 -> 1136 s, shuffle 1.53 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 7.97 -> 5.54 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -9,7 +9,7 @@ The history table is partitioned by version, so a read prunes later versions.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,12 +22,14 @@ def row_fingerprint(cols: Sequence[str]) -> Column:
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}), 256)
 
 
-def changed_keys(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+def changed_keys(before: DataFrame, after: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
     """Keys whose row was inserted, deleted or updated, with that operation.
 
     Only narrow (key, fingerprint) projections of the two snapshots are joined.
+    ``columns`` are those in which rows of one key can differ, by default all but the
+    keys; no others are read.
     """
-    values = [c for c in after.columns if c not in keys]
+    values = [c for c in after.columns if c not in keys] if columns is None else columns
     a = after.select(*keys, row_fingerprint(values).alias("_fa"))
     b = before.select(*keys, row_fingerprint(values).alias("_fb"))
     return (a.join(b, list(keys), "full_outer")
@@ -38,12 +40,18 @@ def changed_keys(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Da
 
 
 def change_rows(before: DataFrame, after: DataFrame, keys: Sequence[str], changed: DataFrame,
-                version: int) -> DataFrame:
-    """Full change rows for ``changed`` keys: new values, or old ones for deletes."""
+                version: int, operations: Collection[str] = ("insert", "update", "delete")) -> DataFrame:
+    """Full change rows for ``changed`` keys: new values, or old ones for deletes.
+
+    ``operations`` are those that ``changed`` can hold; a snapshot that none of them needs is not read.
+    """
     upserted = after.join(changed.filter(F.col("operation") != "delete"), list(keys))
     deleted = before.join(changed.filter(F.col("operation") == "delete"), list(keys))
-    return upserted.unionByName(deleted).select(F.lit(version).cast("int").alias("version"), "operation",
-                                                *after.columns)
+    if "delete" not in operations:
+        rows = upserted
+    else:
+        rows = deleted if set(operations) == {"delete"} else upserted.unionByName(deleted)
+    return rows.select(F.lit(version).cast("int").alias("version"), "operation", *after.columns)
 
 
 def diff_snapshots(before: DataFrame | None, after: DataFrame, keys: Sequence[str],

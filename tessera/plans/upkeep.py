@@ -15,6 +15,7 @@ be read back.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,9 +79,12 @@ class VersionedTable:
          .option("path", self.wh.path(path or table)).saveAsTable(f"{self.database}.{table}"))
         return self.wh.spark.table(f"{self.database}.{table}")
 
-    def commit(self, rows: DataFrame, operation: str) -> DataFrame:
+    def commit(self, rows: DataFrame, operation: str, assigned: Sequence[str] | None = None) -> DataFrame:
         """Write ``rows`` as the next version and append its change rows to the history.
 
+        ``assigned`` names the columns that the statement sets in rows of the last version
+        (none for a delete), so that versions are compared in these alone; by default all are.
+
         History is kept per key, so the key must be unique in every version;
         one that repeats a key stays unpublished.  A large first version should come
         grouped or repartitioned by key, or every task writes a file for each bucket.
@@ -96,8 +100,9 @@ class VersionedTable:
             changes = diff_snapshots(None, after, self.keys, v)
         else:
             # The changed keys are stored first: a small table that later steps read cheaply.
-            keys = self.store(changed_keys(before, after, self.keys), f"{self.name}_changed_keys_v{v}")
-            changes = change_rows(before, after, self.keys, keys, v)
+            keys = self.store(changed_keys(before, after, self.keys, assigned), f"{self.name}_changed_keys_v{v}")
+            found = [row["operation"] for row in keys.select("operation").distinct().collect()]
+            changes = change_rows(before, after, self.keys, keys, v, found)
         (changes.write.mode("append").partitionBy("version").bucketBy(self.buckets, *self.keys)
          .option("path", self.wh.path(f"{self.name}_history")).saveAsTable(f"{self.database}.{self.name}_history"))
         self.version = v
@@ -121,12 +126,13 @@ def lineitem_versions(spark: SparkSession, data_dir: str, name: str, upto: int =
     v = table.commit(lineitem_batch(spark, data_dir, 1), "insert")
     if upto >= 2:
         v = table.commit(dml.update(v, F.col("l_shipmode") == "MAIL",
-                                    {"l_discount": F.lit(0).cast("decimal(18,2)")}), "update")
+                                    {"l_discount": F.lit(0).cast("decimal(18,2)")}), "update", ["l_discount"])
     if upto >= 3:
         v = table.commit(dml.delete(v, (F.col("l_returnflag") == "R") & (F.col("l_shipmode") == "AIR")),
-                         "delete")
+                         "delete", [])
     if upto >= 4:
-        table.commit(dml.merge(v, lineitem_batch(spark, data_dir, 2), LINE_KEYS, ["l_linestatus"], check_unique=False), "merge")
+        table.commit(dml.merge(v, lineitem_batch(spark, data_dir, 2), LINE_KEYS, ["l_linestatus"], check_unique=False), "merge",
+                     ["l_linestatus"])
     return table
 
 
@@ -151,7 +157,7 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     source = table.store(lineitem_batch(spark, data_dir, 2), "redelivered")
     merged = dml.merge(table.snapshot(3), source, LINE_KEYS,
                        ["l_linestatus"], insert=True, check_unique=False)
-    return table.commit(merged, "merge")
+    return table.commit(merged, "merge", ["l_linestatus"])
 
 
 def history_record(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +188,7 @@ def merge_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     h = table.history()
     v1 = as_of(h.select("version", "operation", *[c for c in h.columns if c not in ("version", "operation")]),
                LINE_KEYS, 1)
-    return table.commit(dml.merge(table.snapshot(), v1, LINE_KEYS, ["l_discount"], check_unique=False), "merge")
+    return table.commit(dml.merge(table.snapshot(), v1, LINE_KEYS, ["l_discount"], check_unique=False), "merge", ["l_discount"])
 
 
 # ---------------------------------------------------------------- identity keys and typed inserts
