merge_restore: an earlier version is read back in the restored column only

Symptom: Restoring one column of the order-line table from its first version read, grouped and sorted whole rows of that version.
Evidence: The newest change of each key was picked among rows with all 16 columns, of which the merge uses the key and one column. On 1.8 million order lines that stage took 23.4 executor CPU seconds and 113 MB in its largest task, the most of the query.
Fix: A versioned table reads chosen columns of an earlier version from its history, and the merge asks for the restored one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1926 -> 1362 s, shuffle 1.86 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 13.23 -> 7.70 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 8329 -> 5182 s, shuffle 11.14 -> 11.14 GB, spill 0.00 -> 0.00 GB, read 87.73 -> 45.65 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1587 -> 1316 s, shuffle 1.53 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 10.33 -> 6.71 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -73,6 +73,13 @@ class VersionedTable:
     def history(self) -> DataFrame:
         return self.wh.spark.table(f"{self.database}.{self.name}_history")
 
+    def columns_as_of(self, version: int, columns: Sequence[str]) -> DataFrame:
+        """The keys and ``columns`` of an earlier version, read from the history.
+
+        A key has one change at most in each version, so no other column decides which is newest.
+        """
+        return as_of(self.history().select("version", "operation", *self.keys, *columns), self.keys, version)
+
     def store(self, rows: DataFrame, table: str, path: str | None = None) -> DataFrame:
         """Write ``rows`` beside the versions, in the same buckets, and return them as stored."""
         (rows.write.mode("overwrite").bucketBy(self.buckets, *self.keys)
@@ -185,9 +192,7 @@ def history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore ``l_discount`` from version 1 into the current table (matched rows only)."""
     table = lineitem_versions(spark, data_dir, "merge_restore", 4)
-    h = table.history()
-    v1 = as_of(h.select("version", "operation", *[c for c in h.columns if c not in ("version", "operation")]),
-               LINE_KEYS, 1)
+    v1 = table.columns_as_of(1, ["l_discount"])
     return table.commit(dml.merge(table.snapshot(), v1, LINE_KEYS, ["l_discount"], check_unique=False), "merge", ["l_discount"])
 
 

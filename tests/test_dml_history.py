@@ -146,3 +146,18 @@ def test_history_reads_assigned_columns_and_needed_versions_only(spark):
     changed = table.store(changed_keys(two, three, ["k"], []), "changed")
     assert "notes_v3" not in plan(change_rows(two, three, ["k"], changed, 3, ["delete"]))
     assert "notes_v1" not in plan(change_rows(one, two, ["k"], changed, 2, ["update"]))
+
+
+def test_columns_of_an_earlier_version_are_read_alone(spark):
+    """Made-up notes that were changed and deleted, one with a NULL key and some with NULL values."""
+    notes = spark.createDataFrame([(1, "a", None), (2, None, "x"), (3, "c", "y"), (None, "d", "z")], "k int, v string, remark string")
+    table = VersionedTable(Warehouse.fresh(spark, "test_earlier_notes"), "notes", ["k"])
+    rows = table.commit(notes, "insert")
+    rows = table.commit(dml.update(rows, F.col("k") < 3, {"v": F.lit("new")}), "update")
+    table.commit(dml.delete(rows, F.col("k") == 3), "delete")
+    for version in (1, 2):
+        earlier = table.columns_as_of(version, ["v"])
+        assert "remark" not in plan(earlier)
+        whole = as_of(table.history(), ["k"], version).select("k", "v")
+        assert sorted(map(str, earlier.collect())) == sorted(map(str, whole.collect())) and earlier.count() == 4
+    assert sorted((r.k or 0, r.v) for r in table.columns_as_of(3, ["v"]).collect()) == [(0, "d"), (1, "new"), (2, "new")]
