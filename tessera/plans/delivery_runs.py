@@ -127,22 +127,23 @@ class DeliveryRuns:
 
         versions = lambda df, key: df.where(F.col(key).isNotNull() & F.col("updated_date").isNotNull()).select(key, "updated_date", day.alias("delivery_date"))
         store_day = ["date_id", "store_id", "store_business_key"]
+        sold = fact.groupBy("delivery_date").agg(F.count("*").alias("n"), F.sum(F.col("sales_amount").try_cast("decimal(38,10)")).alias("amount"))
         parts = [
             added("sales_read", by_file(sales)), added("sales_rescued", by_file(sales.where("_rescued_data IS NOT NULL"))),
             added("silver_sale_rows", by_file(self.wh.table("silver_sale"))),
             *[added(f"dim_{feed}_rows", firsts(versions(df, f"{feed}_id"), f"{feed}_id", "updated_date")) for feed, df in (
                 ("customer", star.silver_customer()), ("product", star.silver_product()), ("store", star.silver_store()))],
-            added("fact_sale_rows", fact.groupBy("delivery_date").agg(F.count("*").alias("n"))),
+            sold.where("delivery_date IS NOT NULL").withColumn("name", F.lit("fact_sale_rows")),
             added("fact_daily_sale_rows", firsts(fact.where("sales_amount IS NOT NULL"), "customer_id", "product_id", *store_day)),
             added("fact_daily_store_sale_rows", firsts(fact, *store_day)),
             *[added("any", by_file(star.bronze(feed))) for feed in FEED_COLUMNS]]
         counts = parts[0]
         for part in parts[1:]:
-            counts = counts.unionByName(part)
-        by_date = counts.groupBy("delivery_date").agg(*[F.coalesce(F.sum(F.when(F.col("name") == c, F.col("n"))), F.lit(0)).alias(c) for c in REPORT])
-        amounts = fact.groupBy("delivery_date").agg(F.sum(F.col("sales_amount").try_cast("decimal(38,10)")).alias("amount"))
+            counts = counts.unionByName(part, allowMissingColumns=True)
+        by_date = counts.groupBy("delivery_date").agg(*[F.coalesce(F.sum(F.when(F.col("name") == c, F.col("n"))), F.lit(0)).alias(c) for c in REPORT],
+                                                      F.sum("amount").alias("amount"))
         so_far = Window.orderBy("delivery_date")  # a row for each delivery date
-        return by_date.join(amounts, "delivery_date", "left").select(
+        return by_date.select(
             "delivery_date", *REPORT[:2], *[F.sum(c).over(so_far).alias(c) for c in REPORT[2:]],
             F.sum("amount").over(so_far).cast("double").alias("sales_amount"))
 

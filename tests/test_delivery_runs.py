@@ -72,3 +72,9 @@ def test_report_counts_rows_by_file_before_it_reads_dates(spark, landing):
     """Sales read, rescued and clean, and the rows of all five feeds: each date is parsed once for a file."""
     report = delivery_runs.star_delivery_runs(spark, landing, 10)
     assert report._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [source_file") == 8
+
+
+def test_report_sums_sales_in_the_pass_that_counts_them(spark, landing):
+    """Amounts that were summed apart would have to be joined to the counts of their date."""
+    report = delivery_runs.star_delivery_runs(spark, landing, 10)
+    assert "Join" not in report._jdf.queryExecution().optimizedPlan().toString()
